@@ -17,11 +17,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from dockline.operators import flows, ingest, marts, spatial, stations, trips
+from dockline.operators import feed_history, flows, ingest, marts, spatial, stations, trips
 from dockline.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, TYPED_TRIP_COLUMNS
 from dockline.sources import readers
-from dockline.sources.sinks import read_table, replace_table
+from dockline.sources.sinks import read_table, replace_partitions, replace_table
 
 # Raw input tables expected in an input folder.
 TRIP_RECORDS = "trip_records.parquet"
@@ -102,6 +103,24 @@ class StationPipeline:
         self.ingest()
         return read_table(self.spark, self.table_path("typed_trips")).select(*TYPED_TRIP_COLUMNS)
 
+    def rebuild_trip_month(self, month: str) -> DataFrame:
+        """Recompute one start month (``yyyy-MM``) of the typed trips table.
+
+        Current versions are chosen over all landed rows, so a revision that
+        moved a ride's start into or out of the month is honoured; only that
+        month's partition is replaced.
+        """
+        _ = self.typed
+        typed = ingest.typed_trips(self.raw_trips)
+        month_rows = typed.withColumn("start_month", ingest.start_month(typed)).filter(
+            F.col("start_month") == month
+        )
+        path = self.table_path("typed_trips")
+        replace_partitions(month_rows, path, ("start_month",))
+        fresh = read_table(self.spark, path)
+        self.__dict__["typed"] = fresh.select(*TYPED_TRIP_COLUMNS)
+        return fresh.filter(F.col("start_month") == month).select(*TYPED_TRIP_COLUMNS)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         _ = self.typed
@@ -215,6 +234,18 @@ class StationPipeline:
         out = self._materialize(marts.routes(self.facts, self.dim), "routes")
         return out.orderBy(F.desc("trip_count"), "start_station_id", "end_station_id")
 
+    def capacity_history(self) -> DataFrame:
+        """Merge the history recomputed from every feed document into its table."""
+        fresh = feed_history.station_capacity_history(self.feed)
+        path = self.table_path("station_capacity_history")
+        try:
+            existing = read_table(self.spark, path)
+        except AnalysisException:
+            existing = None
+        merged = fresh if existing is None else feed_history.merge_capacity_history(existing, fresh).checkpoint()
+        replace_table(merged, path)
+        return read_table(self.spark, path)
+
     @cached_property
     def daily_trips(self) -> DataFrame:
         out = self._materialize(ingest.daily_trips(self.typed), "daily_trips")

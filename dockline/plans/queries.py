@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators import analyses, checks, flows, ingest
+from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing
 from dockline.plans.pipeline import StationPipeline, pipeline
+from dockline.streaming import trips as streaming
+
+# Start month recomputed by the month rebuild job.
+REBUILD_MONTH = "2026-04"
 
 # -- ingest and reference data ----------------------------------------------
 
@@ -427,3 +431,82 @@ def zone_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
 def area_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     """Trip starts per 0.01-degree map cell, dockless starts included."""
     return analyses.area_trip_volume(pipeline(spark, root).enriched)
+
+
+# -- landing, history and incremental jobs -----------------------------------------
+
+
+def trip_landing_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop file: rows, first landing, repeats, outdated and late rows."""
+    return landing.trip_landing_quality(pipeline(spark, root).raw_trips)
+
+
+def rebuild_trip_month(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the April 2026 part of the typed trips table, replacing only it."""
+    return pipeline(spark, root).rebuild_trip_month(REBUILD_MONTH)
+
+
+def station_capacity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each station's name and capacity, merged into its table."""
+    return pipeline(spark, root).capacity_history()
+
+
+def feed_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stations added, removed or changed in capacity between feed documents."""
+    return feed_history.feed_snapshot_changes(pipeline(spark, root).feed)
+
+
+def upsert_trip_records(spark: SparkSession, root: str) -> DataFrame:
+    """Merge landed rows into the incremental typed trips table, run by run.
+
+    Each run takes what landed up to the next month boundary after the
+    stored high-water mark, as a scheduler running the job monthly would,
+    until every landed row has been applied.
+    """
+    p = pipeline(spark, root)
+    table = p.table_path("incremental_typed_trips")
+    months = (
+        p.raw_trips.select(F.date_format(F.add_months(F.trunc("landed_at", "month"), 1), "yyyy-MM-dd 00:00:00").alias("until"))
+        .distinct()
+        .orderBy("until")
+    )
+    result = None
+    for row in months.toLocalIterator():
+        result = streaming.upsert_trip_records(spark, p.raw_trips, table, row["until"])
+    return result if result is not None else p.typed.limit(0)
+
+
+# -- summaries with bounded error ---------------------------------------------------
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate duration percentiles per rider and bike type."""
+    return approx.approx_duration_quantiles(pipeline(spark, root).facts)
+
+
+def approx_daily_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct directed routes ridden each day."""
+    return approx.approx_daily_distinct_routes(pipeline(spark, root).facts)
+
+
+def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes carrying at least a thousandth of all station-to-station trips."""
+    return approx.heavy_hitter_routes(pipeline(spark, root).facts)
+
+
+# -- network structure ----------------------------------------------------------------
+
+
+def bike_drift_steady_state(spark: SparkSession, root: str) -> DataFrame:
+    """Long-run share of bikes per station under the observed route mix."""
+    return graph.bike_drift_steady_state(pipeline(spark, root).routes)
+
+
+def station_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected networks of stations linked by ridden routes."""
+    return graph.station_network_components(pipeline(spark, root).routes)
+
+
+def station_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Commuter-like and leisure-like stations by weekly hourly demand shape."""
+    return clusters.station_usage_clusters(pipeline(spark, root).facts)
