@@ -83,6 +83,17 @@ FLOWS_OUTPUT = (
 )
 
 
+def mean_minutes(duration: str = "trip_duration_minutes") -> Column:
+    """Exact mean of durations that are whole seconds over 60.
+
+    Summing whole seconds as integers and dividing once gives the correctly
+    rounded mean, so rounding it to 2 places does not depend on the order in
+    which partial sums were combined.
+    """
+    seconds = F.round(F.col(duration) * F.lit(60.0)).cast("bigint")
+    return F.sum(seconds) / (F.lit(60.0) * F.count(F.col(duration)))
+
+
 def n_days(facts: DataFrame) -> Column:
     """Scalar column: the number of distinct trip dates among valid trips."""
     return facts.agg(F.count_distinct("trip_date").alias("n_days")).scalar()
@@ -139,7 +150,7 @@ def station_demand_ratios(
             "peak_daily_accumulation_per_dock": ratio(F.col("peak_daily_accumulation"), c, 2),
             "peak_daily_drain_per_dock": ratio(F.col("peak_daily_drain"), c, 2),
             "avg_daily_swing_to_capacity_pct": F.round(
-                F.lit(100.0) * F.try_divide(F.col("avg_daily_swing"), c.cast("double")), 1
+                F.try_divide(F.lit(100.0) * F.col("avg_daily_swing"), c.cast("double")), 1
             ),
         }
     )
@@ -163,7 +174,7 @@ def demand_by_time(facts: DataFrame) -> DataFrame:
     """Valid trips per (weekday, hour, weekend flag, rider type)."""
     return facts.groupBy("day_of_week", "trip_hour", "is_weekend", "user_type").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.round(F.avg("trip_duration_minutes"), 2).alias("avg_duration_minutes"),
+        F.round(mean_minutes(), 2).alias("avg_duration_minutes"),
         F.round(F.avg("trip_distance_km"), 2).alias("avg_distance_km"),
     )
 
@@ -179,7 +190,7 @@ def routes(facts: DataFrame, dim: DataFrame) -> DataFrame:
         .groupBy("start_station_id", "end_station_id")
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.round(F.avg("trip_duration_minutes"), 2).alias("avg_duration_minutes"),
+            F.round(mean_minutes(), 2).alias("avg_duration_minutes"),
             F.round(F.avg("trip_distance_km"), 2).alias("avg_distance_km"),
         )
     )
