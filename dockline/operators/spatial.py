@@ -63,30 +63,35 @@ def locate_points(points: DataFrame, boundaries: DataFrame, band: float = BAND_D
     """Add ``borough``: the zone containing each point's (lng, lat), or NULL.
 
     ``points`` needs ``lat`` and ``lng`` and one row per key in the other
-    columns; every point keeps exactly one output row.
+    columns; every point keeps exactly one output row. Points meet the
+    edges of their latitude band in a left join (the band and the edge's
+    latitude span are the join condition), so points touching no edge stay,
+    and the points are read once.
     """
     keys = [c for c in points.columns if c not in ("lat", "lng")]
-    edges = bounded_broadcast(zone_edges(boundaries, band))
+    edges = bounded_broadcast(zone_edges(boundaries, band).withColumnRenamed("band", "edge_band"))
     px, py = F.col("lng"), F.col("lat")
+    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     banded = points.withColumn("band", F.floor(py / F.lit(band)))
-    pairs = banded.join(edges, "band").filter(
-        (py >= F.least("y1", "y2")) & (py <= F.greatest("y1", "y2"))
+    touching = (
+        (F.col("band") == F.col("edge_band")) & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2))
     )
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    pairs = banded.join(edges, touching, "left")
     crosses = ((y1 > py) != (y2 > py)) & (px < x1 + (py - y1) * (x2 - x1) / (y2 - y1))
     on_edge = (
         ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0)
         & (px >= F.least(x1, x2))
         & (px <= F.greatest(x1, x2))
     )
-    per_polygon = pairs.groupBy(*keys, "borough", "polygon").agg(
+    per_polygon = pairs.groupBy(*keys, "lat", "lng", "borough", "polygon").agg(
         F.count_if(crosses).alias("crossings"), F.max(on_edge).alias("on_edge")
     )
-    inside = per_polygon.filter((F.col("crossings") % 2 == 1) & ~F.col("on_edge"))
+    inside = (F.col("crossings") % 2 == 1) & ~F.coalesce(F.col("on_edge"), F.lit(False))
     # Zones do not overlap, so a point lies in at most one; min() keeps the
     # result deterministic should two valid zones ever touch it.
-    located = inside.groupBy(*keys).agg(F.min("borough").alias("borough"))
-    return points.join(located, keys, "left")
+    return per_polygon.groupBy(*keys, "lat", "lng").agg(
+        F.min(F.when(inside, F.col("borough"))).alias("borough")
+    ).select(*points.columns, "borough")
 
 
 def station_points(enriched: DataFrame) -> DataFrame:

@@ -120,9 +120,12 @@ def station_id_mapping(
 def station_activity(enriched: DataFrame) -> DataFrame:
     """Per resolved station: name, position, appearances and flow counts.
 
-    One aggregate over stacked endpoints yields both the dimension's fields
-    and the departure/arrival counts, so the station demand build shuffles
-    the trips once for all of them. Member and casual counts use
+    One pass over stacked endpoints yields both the dimension's fields and
+    the departure/arrival counts, so the station demand build shuffles the
+    trips once for all of them. The first aggregate groups by (station,
+    name) with sums and counts only, which Spark runs as a hash aggregate
+    combined map-side; the greatest name and the means are then taken over
+    the few name rows of each station. Member and casual counts use
     ``count_if``: ride_id is unique and non-null among valid trips, so this
     equals the distinct ride count without a distinct aggregate.
     """
@@ -133,17 +136,28 @@ def station_activity(enriched: DataFrame) -> DataFrame:
     arr = F.col("side") == "end"
     member = F.col("user_type") == "member"
     casual = F.col("user_type") == "casual"
-    return ends.groupBy("station_id").agg(
-        F.max("station_name").alias("station_name"),
-        F.avg("lat").alias("lat"),
-        F.avg("lng").alias("lng"),
+    counts = {
+        "departures": dep,
+        "departures_member": dep & member,
+        "departures_casual": dep & casual,
+        "arrivals": arr,
+        "arrivals_member": arr & member,
+        "arrivals_casual": arr & casual,
+    }
+    per_name = ends.groupBy("station_id", "station_name").agg(
+        F.sum("lat").alias("lat_sum"),
+        F.count("lat").alias("lat_n"),
+        F.sum("lng").alias("lng_sum"),
+        F.count("lng").alias("lng_n"),
         F.count(F.lit(1)).alias("appearance_count"),
-        F.count_if(dep).alias("departures"),
-        F.count_if(dep & member).alias("departures_member"),
-        F.count_if(dep & casual).alias("departures_casual"),
-        F.count_if(arr).alias("arrivals"),
-        F.count_if(arr & member).alias("arrivals_member"),
-        F.count_if(arr & casual).alias("arrivals_casual"),
+        *[F.count_if(cond).alias(name) for name, cond in counts.items()],
+    )
+    return per_name.groupBy("station_id").agg(
+        F.max("station_name").alias("station_name"),
+        F.try_divide(F.sum("lat_sum"), F.sum("lat_n")).alias("lat"),
+        F.try_divide(F.sum("lng_sum"), F.sum("lng_n")).alias("lng"),
+        F.sum("appearance_count").alias("appearance_count"),
+        *[F.sum(name).alias(name) for name in counts],
     )
 
 
