@@ -1,9 +1,11 @@
 """Quality of each landed drop file: repeats, outdated versions, late rows.
 
-One window partitioned by ride_id finds each ride's current version; a
-second window over (ride_id, every column) numbers identical rows and reuses
-the same partitioning, so the whole report costs one shuffle of the raw
-rows plus a small per-file aggregate.
+Identical rows (a file that landed twice, repeated lines) are first
+collapsed by a grouped count over every column, which Spark combines
+map-side, so even a copy group holding a large share of all rows costs one
+row per task before the shuffle. A window per ride then compares each
+distinct row with the ride's current version; it holds the ride's distinct
+versions only. Counts are weighted by the number of copies.
 """
 
 from __future__ import annotations
@@ -22,26 +24,28 @@ def trip_landing_quality(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOUR
     """Per source_file: rows, first landing, repeats, outdated and late rows."""
     cols = TRIP_RECORDS_SCHEMA.fieldNames()
     rest = [c for c in cols if c not in ("ride_id", "landed_at", "source_file")]
+    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     version = F.struct("landed_at", "source_file", *rest)
     current = F.max(version).over(Window.partitionBy("ride_id"))
-    same_row = Window.partitionBy(*cols).orderBy("ride_id")
     started = parse_local_timestamp(F.col("started_at"))
     ended = parse_local_timestamp(F.col("ended_at"))
     trip_end = F.when(started.isNotNull() & ended.isNotNull(), F.greatest(started, ended))
     late = F.coalesce(
         F.col("landed_at") > trip_end + F.make_interval(hours=F.lit(late_after_hours)), F.lit(False)
     )
-    flagged = raw.select(
+    copies = F.col("copies")
+    flagged = distinct_rows.select(
         "source_file",
         "landed_at",
-        (F.row_number().over(same_row) > 1).alias("is_repeat"),
-        (~version.eqNullSafe(current)).alias("is_outdated"),
-        late.alias("is_late"),
+        copies,
+        (copies - 1).alias("repeats"),
+        F.when(~version.eqNullSafe(current), copies).otherwise(0).alias("outdated"),
+        F.when(late, copies).otherwise(0).alias("late"),
     )
     return flagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("copies").alias("rows"),
         F.min("landed_at").cast("timestamp").alias("first_landed_at"),
-        F.count_if("is_repeat").alias("repeat_rows"),
-        F.count_if("is_outdated").alias("outdated_rows"),
-        F.count_if("is_late").alias("late_rows"),
+        F.sum("repeats").alias("repeat_rows"),
+        F.sum("outdated").alias("outdated_rows"),
+        F.sum("late").alias("late_rows"),
     )
