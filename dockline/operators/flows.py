@@ -5,17 +5,19 @@ Net flows are grouped counts over stacked endpoints, combined map-side.
 The intraday swing is the range of a station's running dock balance over a
 day. A running sum needs ordered events, and a plain window partitioned by
 (station, day) would put every event of a hub's day into one task, a group
-that grows with the data. Instead the day is cut into one-minute slots:
-
-1. per (station, day, minute), a window orders the slot's events and yields
-   the slot's net change and the lowest and highest balance reached inside
-   it, counted from zero at the slot start;
-2. per (station, day), a window over at most 1,440 slots adds the net change
-   of all earlier slots as the slot's opening balance.
-
-The day's swing is max(opening + high) - min(opening + low). This is exact:
-(net, low, high) composes associatively across consecutive slots, and equal
-timestamps never straddle two slots, so the tie order (-1 before +1) holds.
+that grows with the data. The balance is instead composed from summaries
+(net change, lowest and highest balance reached, counted from zero at the
+start) that combine associatively in time order:
+
+0. per (station, instant), a grouped count combined map-side: d departures
+   then a arrivals (ties order -1 before +1);
+1. per (station, day, minute), a window orders the minute's distinct
+   instants and adds the net change of the earlier ones;
+2. per (station, day), a window over at most 1,440 minutes adds the net
+   change of the earlier minutes as each minute's opening balance.
+
+The day's swing is max(opening + high) - min(opening + low); the result is
+exact, and no task holds more than one station-minute of distinct instants.
 """
 
 from __future__ import annotations
@@ -104,27 +106,38 @@ def station_daily_swing(enriched: DataFrame) -> DataFrame:
     a value), so one event gives 0 and three departures give 2. Events at
     equal times order -1 before +1.
     """
-    events = balance_events(enriched).select(
+    events = balance_events(enriched)
+    # Level 0: all events of one station at one instant, combined map-side.
+    # d departures then a arrivals run -1 .. -d, then -d+1 .. -d+a.
+    instants = events.groupBy("station_id", "ts").agg(
+        F.count_if(F.col("delta") < 0).alias("d"), F.count_if(F.col("delta") > 0).alias("a")
+    )
+    d, a = F.col("d"), F.col("a")
+    instants = instants.select(
         "station_id",
         F.to_date("ts").alias("event_date"),
         F.date_trunc("minute", "ts").alias("slot"),
         "ts",
-        "delta",
+        (a - d).alias("net"),
+        F.when(d > 0, -d).otherwise(F.lit(1)).alias("low"),
+        F.when((d > 0) & (a > 0), F.greatest(F.lit(-1), a - d)).when(d > 0, F.lit(-1)).otherwise(a).alias("high"),
     )
+    # Level 1: instants of one minute in time order.
     in_slot = (
         Window.partitionBy("station_id", "event_date", "slot")
-        .orderBy("ts", "delta")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy("ts")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     slots = (
-        events.withColumn("balance", F.sum("delta").over(in_slot))
+        instants.withColumn("before", F.coalesce(F.sum("net").over(in_slot), F.lit(0)))
         .groupBy("station_id", "event_date", "slot")
         .agg(
-            F.sum("delta").alias("net"),
-            F.min("balance").alias("low"),
-            F.max("balance").alias("high"),
+            F.sum("net").alias("net"),
+            F.min(F.col("before") + F.col("low")).alias("low"),
+            F.max(F.col("before") + F.col("high")).alias("high"),
         )
     )
+    # Level 2: minutes of one day in time order.
     before_slot = (
         Window.partitionBy("station_id", "event_date")
         .orderBy("slot")
