@@ -31,12 +31,16 @@ SERVICE_ZONES = "service_zones.parquet"
 
 
 def shared_storage(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and tables."""
+    """The shared folder named by the session for checkpoints and tables.
+
+    This is ``spark.checkpoint.dir``. When the session names none, a folder
+    under the session's warehouse location (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and set as the checkpoint folder.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/dockline-checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

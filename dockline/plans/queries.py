@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing
 from dockline.plans.pipeline import StationPipeline, pipeline
+from dockline.sources.sinks import register_views
 from dockline.streaming import trips as streaming
 
 # Start month recomputed by the month rebuild job.
@@ -283,8 +284,7 @@ def build_all_marts(spark: SparkSession, root: str) -> DataFrame:
         "station_swing_stats": p.swing_stats,
         "station_zone": p.station_zone,
     }
-    for name, df in {**layers, **marts}.items():
-        df.createOrReplaceTempView(name)
+    register_views({**layers, **marts})
     validate_station_marts(spark, root)
     sizes = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count")

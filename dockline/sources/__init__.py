@@ -11,8 +11,10 @@ from dockline.sources.sinks import (
     BROADCAST_MAX_ROWS,
     bounded_broadcast,
     read_table,
+    register_views,
     replace_partitions,
     replace_table,
+    write_marts,
 )
 
 __all__ = [
@@ -24,6 +26,8 @@ __all__ = [
     "read_table",
     "read_trip_exports",
     "read_trip_records",
+    "register_views",
     "replace_partitions",
     "replace_table",
+    "write_marts",
 ]

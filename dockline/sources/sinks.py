@@ -7,7 +7,7 @@ new rows (dynamic partition overwrite), leaving other partitions untouched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def write_marts(marts: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace each mart as ``<root>/<name>`` and register it as a SQL view.
+
+    Returns the marts read back from storage; rerunning on unchanged input
+    writes identical tables.
+    """
+    written = {}
+    for name, df in marts.items():
+        replace_table(df, f"{root}/{name}")
+        written[name] = read_table(df.sparkSession, f"{root}/{name}")
+    register_views(written)
+    return written
+
+
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Expose each table to SQL users as a temporary view of the same name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`replace_table`."""
     return spark.read.parquet(path)
