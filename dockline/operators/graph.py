@@ -147,11 +147,11 @@ def bike_drift_steady_state(
 
 
 def _share_change(new: DataFrame, old: DataFrame) -> float:
-    """L1 distance between two mass vectors after renormalizing over stations."""
-    def shares(mass: DataFrame, name: str) -> DataFrame:
-        real = mass.filter(F.col("node") != F.lit(HUB_ID))
-        return real.select("node", (F.col("mass") / real.agg(F.sum("mass")).scalar()).alias(name))
+    """L1 distance between two mass vectors of the walk (hub included).
 
-    paired = shares(new, "a").join(shares(old, "b"), "node", "full")
+    The walk conserves total mass, so this bounds the change of the
+    renormalized station shares as well.
+    """
+    paired = new.withColumnRenamed("mass", "a").join(old.withColumnRenamed("mass", "b"), "node", "full")
     diff = paired.agg(F.sum(F.abs(F.coalesce("a", F.lit(0.0)) - F.coalesce("b", F.lit(0.0))))).first()[0]
     return float(diff or 0.0)
