@@ -461,10 +461,11 @@ def upsert_trip_records(spark: SparkSession, root: str) -> DataFrame:
 
     Each run takes what landed up to the next month boundary after the
     stored high-water mark, as a scheduler running the job monthly would,
-    until every landed row has been applied.
+    until every landed row has been applied. The table belongs to the
+    session, so every session replays the whole sequence of runs.
     """
     p = pipeline(spark, root)
-    table = p.table_path("incremental_typed_trips")
+    table = p.table_path(f"incremental_typed_trips/{spark.sparkContext.applicationId}")
     months = (
         p.raw_trips.select(F.date_format(F.add_months(F.trunc("landed_at", "month"), 1), "yyyy-MM-dd 00:00:00").alias("until"))
         .distinct()
