@@ -94,16 +94,11 @@ def station_id_mapping(
     by_name = Window.partitionBy("station_name")
     me = F.struct(F.col("station_id").alias("id"), "lat", "lng")
     listed_pick = F.max(F.when(F.col("listed"), me)).over(by_name)
-    busiest_pick = F.min(
-        F.struct((-F.col("n")).alias("neg_n"), F.col("station_id").alias("id"), "lat", "lng")
-    ).over(by_name)
+    # Smallest (-appearances, id): the busiest id, ties to the smallest id.
+    busiest = F.min(F.struct((-F.col("n")).alias("rank"), me.alias("pick"))).over(by_name)["pick"]
     n_ids = F.count(F.lit(1)).over(by_name)
     n_listed = F.count_if(F.col("listed")).over(by_name)
-    cand = (
-        F.when((n_ids == 1) | (n_listed >= 2), me)
-        .when(n_listed == 1, listed_pick)
-        .otherwise(F.struct(busiest_pick["id"].alias("id"), busiest_pick["lat"].alias("lat"), busiest_pick["lng"].alias("lng")))
-    )
+    cand = F.when((n_ids == 1) | (n_listed >= 2), me).when(n_listed == 1, listed_pick).otherwise(busiest)
     with_cand = points.withColumn("cand", cand)
     distance = haversine(
         F.col("lat"), F.col("lng"), F.col("cand.lat"), F.col("cand.lng"), MERGE_RADIUS_M

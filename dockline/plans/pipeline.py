@@ -68,7 +68,8 @@ class StationPipeline:
     def table_path(self, name: str) -> str:
         return f"{self.tables_root}/{name}"
 
-    def _materialize(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def materialize(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as table ``name`` of this build, replacing it, and read it back."""
         replace_table(df, self.table_path(name), partition_by)
         return read_table(self.spark, self.table_path(name))
 
@@ -134,15 +135,15 @@ class StationPipeline:
 
     @cached_property
     def station_table(self) -> DataFrame:
-        return self._materialize(stations.station_table(self.feed), "station_table")
+        return self.materialize(stations.station_table(self.feed), "station_table")
 
     @cached_property
     def zones(self) -> DataFrame:
-        return self._materialize(spatial.zone_boundaries(self.raw_zones), "zones")
+        return self.materialize(spatial.zone_boundaries(self.raw_zones), "zones")
 
     @cached_property
     def mapping(self) -> DataFrame:
-        mapping = self._materialize(
+        mapping = self.materialize(
             stations.station_id_mapping(self.typed, self.station_table), "station_id_mapping"
         )
         repeated = mapping.groupBy("station_id", "station_name").count().filter("count > 1")
@@ -155,7 +156,7 @@ class StationPipeline:
     @cached_property
     def enriched(self) -> DataFrame:
         enriched = trips.enriched_trips(self.typed, self.mapping)
-        out = self._materialize(
+        out = self.materialize(
             enriched.withColumn("trip_month", trips.trip_month(enriched)),
             "enriched_trips",
             ("trip_month",),
@@ -174,11 +175,11 @@ class StationPipeline:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return self._materialize(stations.station_activity(self.enriched), "station_activity")
+        return self.materialize(stations.station_activity(self.enriched), "station_activity")
 
     @cached_property
     def dim(self) -> DataFrame:
-        return self._materialize(stations.station_dim(self.activity, self.station_table), "station_dim")
+        return self.materialize(stations.station_dim(self.activity, self.station_table), "station_dim")
 
     @cached_property
     def departures(self) -> DataFrame:
@@ -190,11 +191,11 @@ class StationPipeline:
 
     @cached_property
     def daily_flow(self) -> DataFrame:
-        return self._materialize(flows.station_daily_net_flow(self.facts), "station_daily_net_flow")
+        return self.materialize(flows.station_daily_net_flow(self.facts), "station_daily_net_flow")
 
     @cached_property
     def swing(self) -> DataFrame:
-        return self._materialize(flows.station_daily_swing(self.enriched), "station_daily_swing")
+        return self.materialize(flows.station_daily_swing(self.enriched), "station_daily_swing")
 
     @cached_property
     def swing_stats(self) -> DataFrame:
@@ -202,7 +203,7 @@ class StationPipeline:
 
     @cached_property
     def station_zone(self) -> DataFrame:
-        return self._materialize(spatial.station_zone(self.enriched, self.zones), "station_zone")
+        return self.materialize(spatial.station_zone(self.enriched, self.zones), "station_zone")
 
     @cached_property
     def demand_flows(self) -> DataFrame:
@@ -219,23 +220,23 @@ class StationPipeline:
     @cached_property
     def station_demand(self) -> DataFrame:
         demand = marts.station_demand(self.dim, self.station_zone, self.demand_flows, self.demand_ratios)
-        return self._materialize(demand, "station_demand")
+        return self.materialize(demand, "station_demand")
 
     @cached_property
     def trip_facts_table(self) -> DataFrame:
         facts = self.facts
-        out = self._materialize(
+        out = self.materialize(
             facts.withColumn("trip_month", trips.trip_month(facts)), "trip_facts", ("trip_month",)
         )
         return out.select(*FACT_COLUMNS)
 
     @cached_property
     def demand_by_time(self) -> DataFrame:
-        return self._materialize(marts.demand_by_time(self.facts), "demand_by_time")
+        return self.materialize(marts.demand_by_time(self.facts), "demand_by_time")
 
     @cached_property
     def routes(self) -> DataFrame:
-        out = self._materialize(marts.routes(self.facts, self.dim), "routes")
+        out = self.materialize(marts.routes(self.facts, self.dim), "routes")
         return out.orderBy(F.desc("trip_count"), "start_station_id", "end_station_id")
 
     def capacity_history(self) -> DataFrame:
@@ -252,7 +253,7 @@ class StationPipeline:
 
     @cached_property
     def daily_trips(self) -> DataFrame:
-        out = self._materialize(ingest.daily_trips(self.typed), "daily_trips")
+        out = self.materialize(ingest.daily_trips(self.typed), "daily_trips")
         return out.orderBy("trip_date")
 
 

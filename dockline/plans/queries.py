@@ -115,8 +115,8 @@ def build_station_demand(spark: SparkSession, root: str) -> DataFrame:
     """The per-station demand mart; its two row checks are written beside it."""
     p = pipeline(spark, root)
     demand = p.station_demand
-    p._materialize(checks.check_capacity_nulls(demand), "station_demand_capacity_nulls")
-    p._materialize(checks.check_net_flow_identity(demand), "station_demand_net_flow_identity")
+    p.materialize(checks.check_capacity_nulls(demand), "station_demand_capacity_nulls")
+    p.materialize(checks.check_net_flow_identity(demand), "station_demand_net_flow_identity")
     return demand
 
 
@@ -258,7 +258,7 @@ def validate_station_marts(spark: SparkSession, root: str) -> DataFrame:
     """Violating row count of every data check; the report is written as a table."""
     p = pipeline(spark, root)
     report = checks.check_report({name: fn(spark, root) for name, fn in CHECKS})
-    return p._materialize(report, "check_report")
+    return p.materialize(report, "check_report")
 
 
 def build_all_marts(spark: SparkSession, root: str) -> DataFrame:
