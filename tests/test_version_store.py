@@ -1,0 +1,62 @@
+"""The trip version store: batches in any order, replays and snapshots.
+
+Every ride below is made up for the test.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
+
+from dockline.operators import ingest
+from dockline.streaming.store import TripVersionStore
+from dockline.streaming.trips import daily_count_deltas
+from tests import builders as b
+
+A = ("1.10", "A", 40.7, -74.0)
+T0 = datetime(2026, 5, 2)
+
+
+def rows():
+    out = []
+    for i in range(30):
+        ride = f"r{i % 12:02d}"
+        landed = T0 + timedelta(hours=i)
+        minutes = 5 + i
+        rider = "unknown" if i == 25 else "member"
+        out.append(
+            b.trip(ride, "2026-05-01 08:00:00", f"2026-05-01 {8 + minutes // 60:02d}:{minutes % 60:02d}:00",
+                   A, A, rider=rider, source_file=f"f{i}", landed_at=landed)
+        )
+    return out
+
+
+def as_set(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_store_equals_batch_ingest_with_snapshots_and_replays(spark, scratch):
+    all_rows = rows()
+    expected = as_set(ingest.typed_trips(b.raw_trips(spark, all_rows)))
+    expected_bad = as_set(ingest.invalid_trip_rows(b.raw_trips(spark, all_rows)))
+    store = TripVersionStore(spark, f"{scratch}/store", compact_every=2)
+    batches = [all_rows[20:30], all_rows[0:7], all_rows[7:14], all_rows[14:20]]
+    for epoch, batch in enumerate(batches):
+        store.apply(b.raw_trips(spark, batch), epoch)
+    store.apply(b.raw_trips(spark, batches[3]), 3)
+    assert spark.read.parquet(f"{scratch}/store/snapshots").select("upto").distinct().count() == 1
+    assert as_set(store.typed()) == expected
+    assert as_set(store.quarantine()) == expected_bad
+
+
+def test_changes_retract_the_replaced_version(spark, scratch):
+    store = TripVersionStore(spark, f"{scratch}/store")
+    first = b.trip("x", "2026-05-01 23:50:00", "2026-05-02 00:10:00", A, A, landed_at=T0)
+    revised = b.trip("x", "2026-05-02 00:05:00", "2026-05-02 00:20:00", A, A, landed_at=T0 + timedelta(days=9))
+    d1 = daily_count_deltas(store.apply(b.raw_trips(spark, [first]), 0))
+    d2 = daily_count_deltas(store.apply(b.raw_trips(spark, [revised]), 1))
+    total = d1.unionByName(d2).groupBy("trip_date").agg(F.sum("delta").alias("n")).filter("n != 0")
+    assert [(r["trip_date"].day, r["n"]) for r in total.collect()] == [(2, 1)]
+    late_copy = store.apply(b.raw_trips(spark, [first]), 2)
+    assert late_copy.count() == 0
