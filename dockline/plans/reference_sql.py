@@ -722,6 +722,88 @@ WHERE d.doc_seq > 1
 """
 
 
+# Daily typed trips as a named subquery, for the statements below.
+DAILY_TRIPS_TABLE = "(SELECT CAST(started_at AS DATE) AS trip_date, count(*) AS trip_count FROM typed GROUP BY ALL)"
+DEMAND_BY_TIME_TABLE = f"({DEMAND_BY_TIME.strip()})"
+
+# Columns declared unique: (table name, column, layer holding the table).
+UNIQUE_COLUMNS = (
+    ("typed_trips", "ride_id", "typed"),
+    ("zones", "borough", "zone_polys"),
+    ("station_id_mapping", "station_id", "mapping"),
+    ("trip_facts", "ride_id", "facts"),
+    ("station_dim", "station_id", "dim"),
+    ("station_zone", "station_id", "station_zone"),
+    ("station_swing_stats", "station_id", "swing_stats"),
+    ("station_demand", "station_id", "demand"),
+    ("daily_trips", "trip_date", DAILY_TRIPS_TABLE),
+    ("station_table", "station_id", "stations"),
+)
+CHECK_UNIQUE_KEYS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {layer} AS t WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for table, col, layer in UNIQUE_COLUMNS
+)
+
+# Columns declared not null: (table name, columns, layer holding the table).
+NOT_NULL_COLUMNS = (
+    ("typed_trips", ("ride_id", "user_type", "rideable_type", "started_at", "ended_at"), "typed"),
+    ("zones", ("borough", "county_geom"), "zone_polys"),
+    ("station_id_mapping", ("station_id", "station_name", "canonical_station_id"), "mapping"),
+    ("trip_facts", ("ride_id", "user_type", "trip_duration_minutes"), "facts"),
+    ("station_dim", ("station_id", "station_name"), "dim"),
+    ("station_daily_net_flow", ("station_id", "trip_date", "net_flow"), "daily_flow"),
+    ("station_daily_swing", ("station_id", "event_date", "day_swing"), "swing"),
+    ("station_swing_stats", ("station_id", "max_daily_swing", "avg_daily_swing", "days_observed"), "swing_stats"),
+    ("station_zone", ("station_id", "borough"), "station_zone"),
+    (
+        "station_demand",
+        ("station_id", "departures", "arrivals", "total_station_activity", "net_flow", "n_days",
+         "avg_daily_station_activity", "avg_daily_net_flow"),
+        "demand",
+    ),
+    ("demand_by_time", ("trip_count", "user_type"), DEMAND_BY_TIME_TABLE),
+    ("routes", ("trip_count", "start_station_id", "end_station_id"), "routes"),
+    ("daily_trips", ("trip_date", "trip_count"), DAILY_TRIPS_TABLE),
+)
+CHECK_NOT_NULL_COLUMNS = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_rows "
+    f"FROM {layer} AS t"
+    for table, cols, layer in NOT_NULL_COLUMNS
+    for col in cols
+) + "\n) WHERE null_rows > 0"
+
+# Row counts of the six marts.
+ALL_MARTS = (
+    ("trip_facts", "facts"),
+    ("station_dim", "dim"),
+    ("station_demand", "demand"),
+    ("demand_by_time", DEMAND_BY_TIME_TABLE),
+    ("routes", "routes"),
+    ("daily_trips", DAILY_TRIPS_TABLE),
+)
+BUILD_ALL_MARTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM {layer} AS t" for name, layer in ALL_MARTS
+)
+
+# Every data check, in report order, with the statement of its violating rows.
+CHECK_STATEMENTS = (
+    ("check_unique_keys", CHECK_UNIQUE_KEYS),
+    ("check_not_null_columns", CHECK_NOT_NULL_COLUMNS),
+    ("check_accepted_values", CHECK_ACCEPTED_VALUES),
+    ("check_station_relationships", CHECK_STATION_RELATIONSHIPS),
+    ("check_capacity_nulls", CHECK_CAPACITY_NULLS),
+    ("check_conservation_by_bike_type", CHECK_CONSERVATION_BY_BIKE_TYPE),
+    ("check_duration_bounds", CHECK_DURATION_BOUNDS),
+    ("check_net_flow_identity", CHECK_NET_FLOW_IDENTITY),
+    ("check_out_of_network_ids", CHECK_OUT_OF_NETWORK_IDS),
+    ("check_daily_flow_grain", CHECK_DAILY_FLOW_GRAIN),
+)
+VALIDATE_STATION_MARTS = "SELECT check_name, failures, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql.strip()})) AS failures"
+    for name, sql in CHECK_STATEMENTS
+) + "\n)"
+
 # Reference statement of each job, keyed by job name. Feed history and the
 # change list read only the feed, so they carry their own WITH clause.
 STATEMENTS = {
@@ -745,6 +827,10 @@ STATEMENTS = {
     "build_demand_by_time": with_layers(DEMAND_BY_TIME),
     "build_routes": with_layers(ROUTES),
     "build_daily_trips": with_layers(DAILY_TRIPS),
+    "check_unique_keys": with_layers(CHECK_UNIQUE_KEYS),
+    "check_not_null_columns": with_layers(CHECK_NOT_NULL_COLUMNS),
+    "build_all_marts": with_layers(BUILD_ALL_MARTS),
+    "validate_station_marts": with_layers(VALIDATE_STATION_MARTS),
     "check_accepted_values": with_layers(CHECK_ACCEPTED_VALUES),
     "check_conservation_by_bike_type": with_layers(CHECK_CONSERVATION_BY_BIKE_TYPE),
     "check_duration_bounds": with_layers(CHECK_DURATION_BOUNDS),
