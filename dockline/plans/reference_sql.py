@@ -804,6 +804,32 @@ VALIDATE_STATION_MARTS = "SELECT check_name, failures, failures = 0 AS passed FR
     for name, sql in CHECK_STATEMENTS
 ) + "\n)"
 
+# Connected networks: every node reaches its whole component over undirected
+# route edges; UNION (not UNION ALL) stops the recursion once nothing is new.
+NETWORK_COMPONENTS_LAYERS = """
+route_edges AS (
+    SELECT start_station_id AS src, end_station_id AS dst FROM routes
+    WHERE trip_count >= 1 AND start_station_id <> end_station_id
+    UNION
+    SELECT end_station_id, start_station_id FROM routes
+    WHERE trip_count >= 1 AND start_station_id <> end_station_id
+),
+route_nodes AS (
+    SELECT start_station_id AS node FROM routes UNION SELECT end_station_id FROM routes
+),
+reach AS (
+    WITH RECURSIVE r(node, other) AS (
+        SELECT node, node FROM route_nodes
+        UNION
+        SELECT r.node, e.dst FROM r JOIN route_edges e ON e.src = r.other
+    )
+    SELECT * FROM r
+)
+"""
+STATION_NETWORK_COMPONENTS = """
+SELECT node AS station_id, min(other) AS component_id, count(*) AS component_size FROM reach GROUP BY node
+"""
+
 # Reference statement of each job, keyed by job name. Feed history and the
 # change list read only the feed, so they carry their own WITH clause.
 STATEMENTS = {
@@ -865,6 +891,7 @@ STATEMENTS = {
     "zone_flow_matrix": with_layers(ZONE_FLOW_MATRIX),
     "area_trip_volume": with_layers(AREA_TRIP_VOLUME),
     "heavy_hitter_routes": with_layers(HEAVY_HITTER_ROUTES),
+    "station_network_components": with_layers(STATION_NETWORK_COMPONENTS, NETWORK_COMPONENTS_LAYERS),
     "trip_landing_quality": with_layers(TRIP_LANDING_QUALITY, TRIP_LANDING_QUALITY_LAYERS),
     "rebuild_trip_month": with_layers(REBUILD_TRIP_MONTH),
     "station_capacity_history": STATION_CAPACITY_HISTORY,
