@@ -69,8 +69,13 @@ class TripVersionStore:
             return -1, None
         return upto, snaps.filter(F.col("upto") == upto).drop("upto")
 
-    def current_raw(self, before_epoch: int | None = None) -> DataFrame:
-        """Current raw version (with ``reason``) per ride over epochs < ``before_epoch``."""
+    def current_raw(self, before_epoch: int | None = None, rides: DataFrame | None = None) -> DataFrame:
+        """Current raw version (with ``reason``) per ride over epochs < ``before_epoch``.
+
+        With ``rides`` (a frame with ``ride_id``), only those rides are read:
+        the stored rows are semi-joined to them before the per-ride aggregate,
+        so a micro-batch never aggregates the whole history.
+        """
         upto, snapshot = self._latest_snapshot(before_epoch)
         epochs = self._read(self.epochs_path)
         parts = []
@@ -89,6 +94,8 @@ class TripVersionStore:
         rows = parts[0]
         for more in parts[1:]:
             rows = rows.unionByName(more)
+        if rides is not None:
+            rows = rows.join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
         return ingest.current_versions(rows.drop("reason")).transform(ingest.with_rejection_reason)
 
     def apply(self, batch: DataFrame, epoch: int) -> DataFrame:
@@ -99,8 +106,7 @@ class TripVersionStore:
         NULL for a new ride), both raw structs with their ``reason``.
         """
         fresh = ingest.with_rejection_reason(ingest.current_versions(batch.select(*RAW_FIELDS)))
-        stored = self.current_raw(before_epoch=epoch)
-        touched = stored.join(fresh.select("ride_id"), "ride_id", "left_semi")
+        touched = self.current_raw(before_epoch=epoch, rides=fresh)
         cols = [*RAW_FIELDS, "reason"]
         new = fresh.select("ride_id", F.struct(*cols).alias("new"))
         old = touched.select("ride_id", F.struct(*cols).alias("old"))
