@@ -109,6 +109,17 @@ def invalid_trip_rows(raw: DataFrame) -> DataFrame:
     return quarantine_rows(with_rejection_reason(current_versions(raw)))
 
 
+def rides_touching_month(raw: DataFrame, month: str) -> DataFrame:
+    """All landed rows of the rides with at least one row starting in ``month``.
+
+    A ride's current version is one of its rows, and a valid start time is
+    text beginning ``yyyy-MM``, so these rows decide every ride whose current
+    version starts in the month.
+    """
+    touching = raw.filter(F.substring("started_at", 1, 7) == F.lit(month)).select("ride_id")
+    return raw.join(touching.distinct(), "ride_id", "left_semi")
+
+
 def start_month(typed: DataFrame) -> F.Column:
     """Partition value of a typed trip: its start month as ``yyyy-MM``."""
     return F.date_format(F.col("started_at"), "yyyy-MM")

@@ -111,12 +111,13 @@ class StationPipeline:
     def rebuild_trip_month(self, month: str) -> DataFrame:
         """Recompute one start month (``yyyy-MM``) of the typed trips table.
 
-        Current versions are chosen over all landed rows, so a revision that
-        moved a ride's start into or out of the month is honoured; only that
-        month's partition is replaced.
+        Current versions are chosen over all landed rows of every ride that has
+        any row starting in the month, so a revision that moved a ride's start
+        into or out of the month is honoured while other rides are not read
+        past the scan; only that month's partition is replaced.
         """
         _ = self.typed
-        typed = ingest.typed_trips(self.raw_trips)
+        typed = ingest.typed_trips(ingest.rides_touching_month(self.raw_trips, month))
         month_rows = typed.withColumn("start_month", ingest.start_month(typed)).filter(
             F.col("start_month") == month
         )
