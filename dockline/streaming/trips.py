@@ -189,7 +189,10 @@ def upsert_trip_records(spark: SparkSession, raw: DataFrame, table: str, until:
     epoch = store.last_epoch()
     rows = raw
     if mark is not None:
-        rows = rows.filter(F.col("landed_at") > mark.select("landed_at").scalar())
+        # The mark is read as wall-clock text so the comparison is a literal
+        # that reaches the Parquet scan (row-group skipping, partition pruning).
+        text = mark.select(F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        rows = rows.filter(F.col("landed_at") > F.lit(text).cast("timestamp_ntz"))
     if until is not None:
         rows = rows.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
     rows = rows.checkpoint()
