@@ -43,7 +43,7 @@ def current_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(rows: DataFrame) -> F.Column:
+def rejection_reason() -> F.Column:
     """The first failing validation rule of a raw row, NULL when it is valid."""
     coords_ok = F.lit(True)
     for name in COORDINATE_FIELDS:
@@ -61,7 +61,7 @@ def rejection_reason(rows: DataFrame) -> F.Column:
 
 def with_rejection_reason(current: DataFrame) -> DataFrame:
     """Current versions with a ``reason`` column (NULL for valid rows)."""
-    return current.withColumn("reason", rejection_reason(current))
+    return current.withColumn("reason", rejection_reason())
 
 
 def type_trips(checked: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def rides_touching_month(raw: DataFrame, month: str) -> DataFrame:
     return raw.join(touching.distinct(), "ride_id", "left_semi")
 
 
-def start_month(typed: DataFrame) -> F.Column:
+def start_month() -> F.Column:
     """Partition value of a typed trip: its start month as ``yyyy-MM``."""
     return F.date_format(F.col("started_at"), "yyyy-MM")
 

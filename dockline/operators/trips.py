@@ -91,6 +91,6 @@ def trip_facts(enriched: DataFrame) -> DataFrame:
     return enriched.select(*FACT_COLUMNS)
 
 
-def trip_month(df: DataFrame, date_col: str = "trip_date") -> Column:
+def trip_month(date_col: str = "trip_date") -> Column:
     """Partition value of a trip table: the month of ``date_col`` as ``yyyy-MM``."""
     return F.date_format(F.col(date_col), "yyyy-MM")

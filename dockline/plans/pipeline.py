@@ -95,7 +95,7 @@ class StationPipeline:
         try:
             typed = ingest.type_trips(checked)
             replace_table(
-                typed.withColumn("start_month", ingest.start_month(typed)),
+                typed.withColumn("start_month", ingest.start_month()),
                 self.table_path("typed_trips"),
                 ("start_month",),
             )
@@ -118,7 +118,7 @@ class StationPipeline:
         """
         _ = self.typed
         typed = ingest.typed_trips(ingest.rides_touching_month(self.raw_trips, month))
-        month_rows = typed.withColumn("start_month", ingest.start_month(typed)).filter(
+        month_rows = typed.withColumn("start_month", ingest.start_month()).filter(
             F.col("start_month") == month
         )
         path = self.table_path("typed_trips")
@@ -158,7 +158,7 @@ class StationPipeline:
     def enriched(self) -> DataFrame:
         enriched = trips.enriched_trips(self.typed, self.mapping)
         out = self.materialize(
-            enriched.withColumn("trip_month", trips.trip_month(enriched)),
+            enriched.withColumn("trip_month", trips.trip_month()),
             "enriched_trips",
             ("trip_month",),
         )
@@ -227,7 +227,7 @@ class StationPipeline:
     def trip_facts_table(self) -> DataFrame:
         facts = self.facts
         out = self.materialize(
-            facts.withColumn("trip_month", trips.trip_month(facts)), "trip_facts", ("trip_month",)
+            facts.withColumn("trip_month", trips.trip_month()), "trip_facts", ("trip_month",)
         )
         return out.select(*FACT_COLUMNS)
 
