@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.operators.stations import feed_elements
+from dockline.sources.sinks import bounded_broadcast
 
 
 def ordered_documents(feed: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def station_states(feed: DataFrame) -> DataFrame:
         .groupBy("snapshot_id", "station_id")
         .agg(F.max("station_name").alias("station_name"), F.max("capacity").alias("capacity"))
     )
-    return per_doc.join(F.broadcast(ordered_documents(feed)), "snapshot_id")
+    return per_doc.join(bounded_broadcast(ordered_documents(feed)), "snapshot_id")
 
 
 def station_capacity_history(feed: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def station_capacity_history(feed: DataFrame) -> DataFrame:
     )
     opened = docs.select(F.col("doc_seq").alias("first_seq"), F.col("fetched_at").alias("valid_from"))
     closed = docs.select((F.col("doc_seq") - 1).alias("last_seq"), F.col("fetched_at").alias("valid_to"))
-    out = versions.join(F.broadcast(opened), "first_seq").join(F.broadcast(closed), "last_seq", "left")
+    out = versions.join(bounded_broadcast(opened), "first_seq").join(bounded_broadcast(closed), "last_seq", "left")
     return out.select(
         "station_id",
         F.col("valid_from").cast("timestamp").alias("valid_from"),
@@ -100,7 +101,7 @@ def feed_snapshot_changes(feed: DataFrame) -> DataFrame:
     )
     paired = now.join(before, ["doc_seq", "station_id"], "full")
     later = docs.filter(F.col("doc_seq") > 1).select("doc_seq", "snapshot_id")
-    paired = paired.join(F.broadcast(later), "doc_seq")
+    paired = paired.join(bounded_broadcast(later), "doc_seq")
     listed_now = F.coalesce(F.col("listed_now"), F.lit(False))
     listed_before = F.coalesce(F.col("listed_before"), F.lit(False))
     change = (

@@ -23,6 +23,7 @@ MERGE_DISTANCE_M = 100.0
 def latest_feed_document(feed: DataFrame) -> DataFrame:
     """The feed row with the greatest fetched_at, ties to the greatest snapshot_id."""
     latest = feed.agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("k")).select("k.*")
+    # A global aggregate has exactly one row, so broadcasting it is always safe.
     return feed.join(F.broadcast(latest), ["fetched_at", "snapshot_id"], "left_semi")
 
 
