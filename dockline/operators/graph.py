@@ -90,7 +90,8 @@ def bike_drift_steady_state(
     to the hub, and the hub spreads all it holds equally over the stations.
     This walk conserves mass with purely local steps, so a round is one join
     of the edge list with the share vector and one grouped sum, with no
-    global total per round. Its stationary distribution, restricted to the
+    global total per round. The edge list is hash-partitioned by source once,
+    so each round shuffles only the station-sized share vector. Its stationary distribution, restricted to the
     stations and renormalized, is exactly the damped chain's.
     """
     nodes = route_nodes(routes).checkpoint()
@@ -113,6 +114,7 @@ def bike_drift_steady_state(
         followed.unionByName(stuck).unionByName(jumps).unionByName(spread)
         .groupBy("src", "dst")
         .agg(F.sum("w").alias("w"))
+        .repartition("src")
         .checkpoint()
     )
 
