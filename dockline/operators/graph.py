@@ -45,7 +45,7 @@ def station_network_components(routes: DataFrame) -> DataFrame:
     )
     edges = ridden.select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
+    edges = edges.repartition("dst").checkpoint()
     labels = route_nodes(routes).select("station_id", F.col("station_id").alias("label")).checkpoint()
     for _ in range(MAX_COMPONENT_ROUNDS):
         via_edges = (
