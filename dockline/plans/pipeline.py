@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from dockline.operators import feed_history, flows, ingest, marts, spatial, stations, trips
 from dockline.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, TYPED_TRIP_COLUMNS
 from dockline.sources import readers
-from dockline.sources.sinks import read_table, replace_partitions, replace_table
+from dockline.sources.sinks import cut_lineage, read_table, replace_partitions, replace_table
 
 # Raw input tables expected in an input folder.
 TRIP_RECORDS = "trip_records.parquet"
@@ -248,7 +248,7 @@ class StationPipeline:
             existing = read_table(self.spark, path)
         except AnalysisException:
             existing = None
-        merged = fresh if existing is None else feed_history.merge_capacity_history(existing, fresh).checkpoint()
+        merged = fresh if existing is None else cut_lineage(feed_history.merge_capacity_history(existing, fresh))
         replace_table(merged, path)
         return read_table(self.spark, path)
 

@@ -10,6 +10,7 @@ from dockline.sources.readers import (
 from dockline.sources.sinks import (
     BROADCAST_MAX_ROWS,
     bounded_broadcast,
+    cut_lineage,
     read_table,
     register_views,
     replace_partitions,
@@ -20,6 +21,7 @@ from dockline.sources.sinks import (
 __all__ = [
     "BROADCAST_MAX_ROWS",
     "bounded_broadcast",
+    "cut_lineage",
     "read_feed_documents",
     "read_service_zones",
     "read_station_feed",

@@ -65,6 +65,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs the plan for its action and again to write the
+    checkpoint files; caching it first lets the write read the cached rows.
+    The cache is dropped once the files are written.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from dockline.operators import ingest
 from dockline.schemas import TRIP_EXPORT_FIELDS
-from dockline.sources.sinks import replace_partitions, replace_table
+from dockline.sources.sinks import cut_lineage, replace_partitions, replace_table
 
 RAW_FIELDS = (*TRIP_EXPORT_FIELDS, "source_file", "landed_at")
 COMPACT_EVERY = 50
@@ -115,7 +115,7 @@ class TripVersionStore:
             F.col("old").isNull()
             | (_version("new.") > _version("old."))
         )
-        moved = moved.checkpoint()
+        moved = cut_lineage(moved)
         replace_partitions(
             moved.select("new.*").withColumn("epoch", F.lit(epoch)), self.epochs_path, ["epoch"]
         )
@@ -125,7 +125,7 @@ class TripVersionStore:
 
     def compact(self, upto: int) -> None:
         """Write a snapshot of the current versions over epochs <= ``upto``."""
-        snapshot = self.current_raw(before_epoch=upto + 1).checkpoint()
+        snapshot = cut_lineage(self.current_raw(before_epoch=upto + 1))
         replace_partitions(snapshot.withColumn("upto", F.lit(upto)), self.snapshots_path, ["upto"])
 
     def typed(self) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from dockline.functions import stack_endpoints
 from dockline.operators import ingest, trips
 from dockline.schemas import TRIP_RECORDS_SCHEMA
-from dockline.sources.sinks import replace_partitions
+from dockline.sources.sinks import cut_lineage, replace_partitions
 from dockline.streaming.store import TripVersionStore
 
 # Drop files read per micro-batch.
@@ -195,7 +195,7 @@ def upsert_trip_records(spark: SparkSession, raw: DataFrame, table: str, until:
         rows = rows.filter(F.col("landed_at") > F.lit(text).cast("timestamp_ntz"))
     if until is not None:
         rows = rows.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
-    rows = rows.checkpoint()
+    rows = cut_lineage(rows)
     if not rows.isEmpty():
         store.apply(rows, epoch + 1)
         newest = rows.agg(F.max("landed_at").alias("landed_at")).withColumn("epoch", F.lit(epoch + 1).cast("bigint"))
