@@ -102,10 +102,8 @@ def word_runs(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nda
     total = words[:n].copy()
     for k in range(1, length):
         total = total * np.uint64(0xD6E8FEB86659FD93) + words[k : n + k]
-    inside = np.ones(len(words) + 1, bool)
-    for k in range(1, length):
-        inside[np.maximum(first[1:] - k, first[:-1])] = False
-    at = np.flatnonzero(inside[:n])
+    inside = np.arange(length, n + length) <= np.repeat(first[1:], np.diff(first))[:n]
+    at = np.flatnonzero(inside)
     return scramble(total[at]), at
 
 
