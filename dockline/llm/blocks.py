@@ -25,7 +25,7 @@ BLOCK_BYTES = 4 << 20
 BUCKET_ITEMS = 2 << 20
 
 ASKS = "block int, bucket int, step int, prints binary, times binary"
-ANSWERS = "block int, step int, bucket int, spread binary, first binary"
+ANSWERS = "block int, step int, bucket int, totals binary, first binary"
 
 
 def total_bytes(docs: DataFrame, text: str) -> int:
@@ -71,10 +71,7 @@ def asks(block: int, step: int, prints: np.ndarray, times: np.ndarray, buckets:
 
 
 def answered(asked: DataFrame, width: int) -> DataFrame:
-    """For each ask, the spread of its fingerprints over the corpus and whether this block is their first holder.
-
-    Spread is 0 for a fingerprint seen once in the whole corpus, else 1 + 4 * log2 of its count, rounded down.
-    """
+    """For each ask, how often its fingerprints occur in the corpus, and whether this block is their first holder."""
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -84,10 +81,9 @@ def answered(asked: DataFrame, width: int) -> DataFrame:
         order = np.argsort(prints, kind="stable")
         ranked = prints[order]
         heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        total = np.add.reduceat(times[order], heads, dtype=np.int64)
-        level = np.where(total > 1, 1 + np.minimum(4 * np.log2(total), 250), 0).astype(np.uint8)
-        spread, first = np.empty(len(prints), np.uint8), np.zeros(len(prints), bool)
-        spread[order] = np.repeat(level, np.diff(np.r_[heads, len(prints)]))
+        total = np.minimum(np.add.reduceat(times[order], heads, dtype=np.int64), 0xFFFFFFFF).astype("<u4")
+        totals, first = np.empty(len(prints), "<u4"), np.zeros(len(prints), bool)
+        totals[order] = np.repeat(total, np.diff(np.r_[heads, len(prints)]))
         first[order[heads]] = True
         starts = ends - [len(x) for x in held]
         return pa.table(
@@ -95,7 +91,7 @@ def answered(asked: DataFrame, width: int) -> DataFrame:
                 "block": table["block"],
                 "step": table["step"],
                 "bucket": table["bucket"],
-                "spread": pa.array([spread[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                "totals": pa.array([totals[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 "first": pa.array([np.packbits(first[a:b]).tobytes() for a, b in zip(starts, ends)], pa.binary()),
             }
         )
@@ -104,11 +100,11 @@ def answered(asked: DataFrame, width: int) -> DataFrame:
 
 
 def heard(answers: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spread and first-holder flags for all of a block's distinct fingerprints of one step, in their order."""
+    """Totals and first-holder flags for all of a block's distinct fingerprints of one step, in their order."""
     rows = answers.filter(pc.equal(answers["step"], step)).sort_by("bucket")
-    spread = [np.frombuffer(x.as_buffer(), np.uint8) for x in rows["spread"]]
-    first = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(s)) for x, s in zip(rows["first"], spread)]
-    return np.concatenate([np.zeros(0, np.uint8), *spread]), np.concatenate([np.zeros(0, np.uint8), *first]).astype(bool)
+    totals = [np.frombuffer(x.as_buffer(), "<u4") for x in rows["totals"]]
+    first = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(t)) for x, t in zip(rows["first"], totals)]
+    return np.concatenate([np.zeros(0, "<u4"), *totals]), np.concatenate([np.zeros(0, np.uint8), *first]).astype(bool)
 
 
 def with_answers(dealt_docs: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -23,13 +23,10 @@ from dockline.operators.components import connected_components
 # Documents that one task multiplies with each other at most.
 CELL_DOCS = 4096
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
 
 def _shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of each text's distinct word n-grams, sorted within the text, and the texts' indexes."""
-    texts = Texts(_LOWER[texts.data], texts.offsets)
+    texts = texts.lower()
     starts, ends, first = texts.words()
     prints, held = texts.prints(starts, ends), np.diff(first)
     found, doc = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]

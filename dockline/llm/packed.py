@@ -13,14 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Texts are worked on in runs of whole documents of about so many bytes.
+# Texts are worked on in runs of whole documents, of about so many bytes and at most so many documents.
 RUN_BYTES = 2 << 20
+RUN_TEXTS = 4096
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _powers: list[np.ndarray] = []
 
 
@@ -56,6 +59,10 @@ class Texts:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def lower(self) -> Texts:
+        """The same texts with A-Z in lower case."""
+        return Texts(_LOWER[self.data], self.offsets)
+
     def prints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Fingerprints of the spans ``[start, end)``."""
         powers, inverse = _power_tables(len(self.data) + 1)
@@ -85,7 +92,7 @@ def runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         lo = 0
         while lo < len(chunk):
-            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + RUN_BYTES, "right")) - 1)
+            hi = max(lo + 1, min(lo + RUN_TEXTS, int(np.searchsorted(offsets, offsets[lo] + RUN_BYTES, "right")) - 1))
             yield at + lo, Texts(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
             lo = hi
         at += len(chunk)
@@ -107,9 +114,10 @@ def word_runs(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nda
     return scramble(total[at]), at
 
 
-def nested(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def nested(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Consecutive parts of ``values`` as one array value for each length."""
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.array(values))
+    ends = pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+    return pa.ListArray.from_arrays(ends, values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -9,8 +9,9 @@ to sampled positions from both.
 
 1. Samples are ranked by their next bytes, one bucket at a time. Suffixes without
    a tied sample within 133 bytes occur once and are never sorted.
-2. Long ties, samples whose whole surroundings agree, are settled by that rank
-   alone: only their first holder speaks for them from then on.
+2. Long ties are settled by that rank alone. Where all samples of a rank agree in
+   their whole surroundings, the suffixes around them repeat and nothing is left to
+   sort; where only some agree, their first holder speaks for them from then on.
 3. The few suffixes that remain are sorted, again one bucket at a time.
 
 Suffixes are compared by 64-bit fingerprints of their first bytes, since only ties
@@ -67,8 +68,9 @@ class _Search:
     def tied(self, answers: pa.Table) -> np.ndarray:
         """Fingerprints of the surroundings of samples that are tied with others."""
         inverse = _distinct(self.ranked())[2]
-        keep = blocks.heard(answers, 1)[0][inverse] > 0
-        self.at, self.lo, self.hi = self.at[keep], self.lo[keep], self.hi[keep]
+        self.peers = blocks.heard(answers, 1)[0][inverse]
+        keep = self.peers > 1
+        self.at, self.lo, self.hi, self.peers = self.at[keep], self.lo[keep], self.hi[keep], self.peers[keep]
         left = np.maximum(self.lo, self.at - PERIOD + 1)
         whole = self.texts.prints(left, np.minimum(self.hi, self.at + self.length))
         return scramble(whole + (self.at - left).astype(np.uint64))
@@ -76,8 +78,8 @@ class _Search:
     def unsettled(self, answers: pa.Table) -> np.ndarray:
         """Starts whose suffixes have to be sorted; ``self.repeated`` has those that surely repeat."""
         _, index, inverse, _ = _distinct(self.tied(answers))
-        spread, first = blocks.heard(answers, 2)
-        same = spread[inverse] > 0
+        totals, first = blocks.heard(answers, 2)
+        same, disputed = totals[inverse] > 1, totals[inverse] != self.peers
         speaks = np.zeros(len(inverse), bool)
         speaks[index] = first
         starts = np.maximum(self.lo, self.at - PERIOD + 1)
@@ -85,13 +87,13 @@ class _Search:
         size = len(self.texts.data)
         self.repeated = _marked(size, starts[same], ends[same])
         spoken_for = same & ~speaks
-        return np.flatnonzero(_marked(size, starts, ends) & ~_marked(size, starts[spoken_for], ends[spoken_for]))
+        return np.flatnonzero(_marked(size, starts[disputed], ends[disputed]) & ~_marked(size, starts[spoken_for], ends[spoken_for]))
 
     def removed(self, answers: pa.Table) -> np.ndarray:
         """True for each byte that some repeated string covers."""
         starts = self.unsettled(answers)
         inverse = _distinct(self.texts.prints(starts, starts + self.length))[2]
-        self.repeated[starts[blocks.heard(answers, 3)[0][inverse] > 0]] = True
+        self.repeated[starts[blocks.heard(answers, 3)[0][inverse] > 1]] = True
         starts = np.flatnonzero(self.repeated)
         return _marked(len(self.texts.data), starts, starts + self.length)
 
