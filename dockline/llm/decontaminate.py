@@ -152,7 +152,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no copy of a benchmark item, unchanged."""
-    return docs.join(contaminated(docs, benchmark, key, text).select(key).distinct(), key, "left_anti")
+    return docs.join(contaminated(docs, benchmark, key, text).select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -186,6 +186,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies of a document with a smaller key, unchanged.
+
+    Rows that share a key stay or go together.
+    """
+    groups = near_duplicate_groups(docs, key, text, words, percent)
+    copies = groups.where(F.col("component_id") < F.col(key)).select(key).distinct()
+    return docs.join(copies, key, "left_anti").select(docs.columns)
+
+
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))

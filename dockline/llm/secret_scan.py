@@ -144,5 +144,5 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts by kind, where they stand, and a digest of the basic kinds' spans."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", secrets("text").alias("found"))
     base = F.filter("found", lambda s: s.kind.isin(*BASE_KINDS))
-    counts = [F.size(F.filter("found", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [F.size(F.filter("found", lambda s: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return docs.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
