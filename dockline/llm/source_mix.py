@@ -96,7 +96,10 @@ def drawn_blocks(targets: DataFrame, total_words: int, seed: int = 0, block_word
     rest = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
     sized = targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("whole", whole).withColumn("rest", rest)
     sized = sized.withColumn("slots", F.col("blocks") * F.col("whole") + F.ceil(F.col("rest") / block_words)).where("slots > 0")
-    chunks = sized.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _CHUNK)))).repartition("name", "chunk")
+    tasks = ceil(total_words / block_words / (8 * _CHUNK)) or 1
+    chunks = sized.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _CHUNK))))
+    # A fixed number of tasks, since these few rows grow into a large table.
+    chunks = chunks.repartition(tasks, "name", "chunk")
     first = F.col("chunk") * _CHUNK
     slots = chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + _CHUNK, F.col("slots")) - 1)))
     last = (F.col("slot") == F.col("slots") - 1) & (F.col("rest") > 0)
@@ -146,7 +149,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     cut = placed.select("key", "source", "name", F.explode(F.flatten(pieces)).alias("piece")).select("key", "source", "name", "piece.block", "piece.at", F.col("piece.words").alias("held"))
     drawn = drawn_blocks(targets, total, seed, block_words)
     taken = F.slice("held", F.lit(1), F.greatest(F.col("words") - F.col("at"), F.lit(0)).cast("int"))
-    return cut.join(drawn, ["name", "block"]).where(F.col("words") > F.col("at")).select("shard", "source", "slot", "at", F.col("key").alias(key), F.array_join(taken, " ").alias("text"))
+    return cut.join(drawn.hint("merge"), ["name", "block"]).where(F.col("words") > F.col("at")).select("shard", "source", "slot", "at", F.col("key").alias(key), F.array_join(taken, " ").alias("text"))
 
 
 def mix_shares(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: DataFrame | None = None, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -157,7 +160,7 @@ def mix_shares(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
     pieces = _pieces(places.select("name", "begin", "size"), block_words).select("name", "begin", "block", "at", "length")
     drawn = drawn_blocks(targets, total, seed, block_words).select("name", "block", "words")
     words = F.least("length", F.greatest(F.col("words") - F.col("at"), F.lit(0)))
-    taken = pieces.join(drawn, ["name", "block"]).groupBy("name", "begin").agg(F.sum(words).alias("taken"))
+    taken = pieces.join(drawn.hint("merge"), ["name", "block"]).groupBy("name", "begin").agg(F.sum(words).alias("taken"))
     # Only one document with words begins at each place of a source.
     found = places.join(targets.select("name", "source_size", "target"), "name").join(taken, ["name", "begin"], "left")
     drawn_words = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
