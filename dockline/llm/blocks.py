@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dockline.llm.packed import Texts, runs
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Fingerprints that one bucket sorts together.
 BUCKET_ITEMS = 2 << 20
 
