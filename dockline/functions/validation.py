@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: yyyy-MM-dd HH:mm:ss with an optional fraction.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # Accepted coordinate text: a plain decimal number with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Accepted rider and bike categories, compared exactly.
 RIDER_TYPES = ("member", "casual")

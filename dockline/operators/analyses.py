@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from dockline.functions import stack_endpoints
 from dockline.operators.trips import valid_duration
-from dockline.sources.sinks import bounded_broadcast
 
 # Default size of every top-n report.
 TOP_N = 10
@@ -130,7 +129,7 @@ def peak_day_outliers(daily_flow: DataFrame, dim: DataFrame) -> DataFrame:
         F.max(F.when(F.col("pos") == 1, F.col("net_flow"))).alias("peak_net_flow"),
         F.max(F.when(F.col("pos") == 2, F.col("net_flow"))).alias("runner_up_net_flow"),
     )
-    capacity = bounded_broadcast(dim.select("station_id", "capacity"))
+    capacity = dim.select("station_id", "capacity")
     return top2.join(capacity, "station_id", "left").select(
         "station_id",
         "capacity",
@@ -186,7 +185,7 @@ def station_hourly_demand(facts: DataFrame) -> DataFrame:
 
 def zone_lookup(station_zone: DataFrame, prefix: str = "") -> DataFrame:
     """A broadcastable station-to-zone lookup with optionally renamed columns."""
-    return bounded_broadcast(
+    return (
         station_zone.select(
             F.col("station_id").alias(f"{prefix}station_id"), F.col("borough").alias(f"{prefix}borough")
         )
@@ -267,7 +266,7 @@ def bike_type_mix(facts: DataFrame) -> DataFrame:
 
 def id_resolution_summary(mapping: DataFrame, stations: DataFrame) -> DataFrame:
     """Raw, remapped and canonical id counts and feed match rates."""
-    listed = bounded_broadcast(
+    listed = (
         stations.filter(F.col("station_id").isNotNull()).select("station_id").distinct()
         .withColumn("listed", F.lit(True))
     )

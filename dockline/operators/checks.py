@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dockline.functions import BIKE_TYPES, RIDER_TYPES
 from dockline.operators.trips import OUT_OF_NETWORK_PREFIXES, has_prefix
-from dockline.sources.sinks import bounded_broadcast
 
 # Largest allowed |departures - arrivals| / departures per bike type.
 CONSERVATION_TOLERANCES = {"classic_bike": 0.001, "electric_bike": 0.01}
@@ -97,7 +96,7 @@ def check_station_relationships(facts: DataFrame, dim: DataFrame) -> DataFrame:
             )
         ),
     ).filter(F.col("station_id").isNotNull())
-    known = bounded_broadcast(dim.select("station_id"))
+    known = dim.select("station_id")
     return ends.join(known, "station_id", "left_anti").select("ride_id", "column_name", "station_id")
 
 

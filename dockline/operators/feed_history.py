@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.operators.stations import feed_elements
-from dockline.sources.sinks import bounded_broadcast
 
 
 def ordered_documents(feed: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def station_states(feed: DataFrame) -> DataFrame:
         .groupBy("snapshot_id", "station_id")
         .agg(F.max("station_name").alias("station_name"), F.max("capacity").alias("capacity"))
     )
-    return per_doc.join(bounded_broadcast(ordered_documents(feed)), "snapshot_id")
+    return per_doc.join(ordered_documents(feed), "snapshot_id")
 
 
 def station_capacity_history(feed: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def station_capacity_history(feed: DataFrame) -> DataFrame:
     )
     opened = docs.select(F.col("doc_seq").alias("first_seq"), F.col("fetched_at").alias("valid_from"))
     closed = docs.select((F.col("doc_seq") - 1).alias("last_seq"), F.col("fetched_at").alias("valid_to"))
-    out = versions.join(bounded_broadcast(opened), "first_seq").join(bounded_broadcast(closed), "last_seq", "left")
+    out = versions.join(opened, "first_seq").join(closed, "last_seq", "left")
     return out.select(
         "station_id",
         F.col("valid_from").cast("timestamp").alias("valid_from"),
@@ -77,17 +76,6 @@ def station_capacity_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_capacity_history(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge a recomputed history into a stored one by (station_id, valid_from).
-
-    Recomputed versions replace stored ones with the same key, so open
-    versions are closed or extended; stored versions the recomputation no
-    longer produces (closed history) are kept.
-    """
-    kept = existing.join(fresh.select("station_id", "valid_from"), ["station_id", "valid_from"], "left_anti")
-    return fresh.unionByName(kept)
-
-
 def feed_snapshot_changes(feed: DataFrame) -> DataFrame:
     """Stations added, removed or changed in capacity between consecutive documents."""
     docs = ordered_documents(feed)
@@ -101,7 +89,7 @@ def feed_snapshot_changes(feed: DataFrame) -> DataFrame:
     )
     paired = now.join(before, ["doc_seq", "station_id"], "full")
     later = docs.filter(F.col("doc_seq") > 1).select("doc_seq", "snapshot_id")
-    paired = paired.join(bounded_broadcast(later), "doc_seq")
+    paired = paired.join(later, "doc_seq")
     listed_now = F.coalesce(F.col("listed_now"), F.lit(False))
     listed_before = F.coalesce(F.col("listed_before"), F.lit(False))
     change = (

@@ -116,7 +116,7 @@ def station_daily_swing(enriched: DataFrame) -> DataFrame:
     instants = instants.select(
         "station_id",
         F.to_date("ts").alias("event_date"),
-        F.date_trunc("minute", "ts").alias("slot"),
+        (F.hour("ts") * 60 + F.minute("ts")).alias("slot"),
         "ts",
         (a - d).alias("net"),
         F.when(d > 0, -d).otherwise(F.lit(1)).alias("low"),

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of label-propagation rounds before giving up.
-MAX_COMPONENT_ROUNDS = 200
+from dockline.operators.components import connected_components
+
 # Probability that a bike follows the route mix rather than jumping.
 DAMPING = 0.85
 # Convergence threshold on the L1 change of the stationary distribution
@@ -34,41 +34,14 @@ def route_nodes(routes: DataFrame) -> DataFrame:
 
 
 def station_network_components(routes: DataFrame) -> DataFrame:
-    """Connected networks of stations joined by ridden routes (undirected).
-
-    Min-label propagation with pointer jumping: each round a station takes
-    the smallest label among itself, its neighbours and its label's label,
-    so labels reach the component minimum in about log(diameter) rounds.
-    """
-    ridden = routes.filter(
-        (F.col("trip_count") >= 1) & (F.col("start_station_id") != F.col("end_station_id"))
-    )
-    edges = ridden.select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.repartition("dst").checkpoint()
-    labels = route_nodes(routes).select("station_id", F.col("station_id").alias("label")).checkpoint()
-    for _ in range(MAX_COMPONENT_ROUNDS):
-        via_edges = (
-            edges.join(labels.withColumnRenamed("station_id", "dst"), "dst")
-            .groupBy(F.col("src").alias("station_id"))
-            .agg(F.min("label").alias("nbr"))
-        )
-        jumped = labels.alias("l").join(
-            labels.select(F.col("station_id").alias("label"), F.col("label").alias("hop")), "label", "left"
-        )
-        step = jumped.join(via_edges, "station_id", "left").select(
-            "station_id",
-            F.least("label", F.coalesce("hop", "label"), F.coalesce("nbr", "label")).alias("new_label"),
-            "label",
-        ).checkpoint()
-        changed = step.filter(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = step.select("station_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "station_id", F.col("label").alias("component_id"), "component_size"
+    """Connected networks of stations joined by ridden routes (undirected)."""
+    ridden = routes.filter(F.col("trip_count") >= 1)
+    found = connected_components(ridden, "start_station_id", "end_station_id").withColumnRenamed("node", "station_id")
+    labels = route_nodes(routes).join(found, "station_id", "left").select(
+        "station_id", F.coalesce("component", "station_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("station_id", "component_id", "component_size")
 
 
 def bike_drift_steady_state(
@@ -135,6 +108,8 @@ def bike_drift_steady_state(
                 break
         else:
             mass = nxt
+    else:
+        raise RuntimeError(f"bike shares still change after {max_rounds} rounds")
     real = mass.filter(F.col("node") != hub)
     total_mass = real.agg(F.sum("mass")).scalar()
     total_out = out_total.agg(F.sum("out_trips").cast("double")).scalar()

@@ -88,7 +88,9 @@ def type_trips(checked: DataFrame) -> DataFrame:
         "source_file",
         F.col("landed_at").cast("timestamp").alias("landed_at"),
     )
-    duration = F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")) / F.lit(60.0)
+    # The difference of two wall-clock times, whatever the session's time zone.
+    seconds = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("bigint")
+    duration = seconds / F.lit(60.0)
     return typed.withColumn("trip_duration_minutes", duration.cast("double")).select(*TYPED_TRIP_COLUMNS)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.sources.sinks import bounded_broadcast
 
 FLOW_COLUMNS = (
     "departures",
@@ -194,7 +193,7 @@ def routes(facts: DataFrame, dim: DataFrame) -> DataFrame:
             F.round(F.avg("trip_distance_km"), 2).alias("avg_distance_km"),
         )
     )
-    names = bounded_broadcast(dim.select("station_id", "station_name", "lat", "lng"))
+    names = dim.select("station_id", "station_name", "lat", "lng")
     out = counted
     for side in ("start", "end"):
         out = out.join(

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions import station_endpoints
-from dockline.sources.sinks import bounded_broadcast
 
 POLYGON_DDL = "array<array<array<double>>>"
 MULTIPOLYGON_DDL = "array<array<array<array<double>>>>"
@@ -69,7 +68,7 @@ def locate_points(points: DataFrame, boundaries: DataFrame, band: float = BAND_D
     and the points are read once.
     """
     keys = [c for c in points.columns if c not in ("lat", "lng")]
-    edges = bounded_broadcast(zone_edges(boundaries, band).withColumnRenamed("band", "edge_band"))
+    edges = zone_edges(boundaries, band).withColumnRenamed("band", "edge_band")
     px, py = F.col("lng"), F.col("lat")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     banded = points.withColumn("band", F.floor(py / F.lit(band)))

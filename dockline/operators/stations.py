@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from dockline.functions import MERGE_RADIUS_M, haversine, station_endpoints
 from dockline.schemas import FEED_DOCUMENT_DDL
-from dockline.sources.sinks import bounded_broadcast
 
 # Largest distance in metres at which two same-named ids are merged.
 MERGE_DISTANCE_M = 100.0
@@ -86,7 +85,7 @@ def station_id_mapping(
     an unknown distance keeps the id. There is no transitive merging.
     """
     points = endpoint_points(typed)
-    listed = bounded_broadcast(
+    listed = (
         station_capacity(stations).select("station_id", F.lit(True).alias("listed"))
     )
     points = points.join(listed, "station_id", "left").withColumn(
@@ -159,7 +158,7 @@ def station_activity(enriched: DataFrame) -> DataFrame:
 
 def station_dim(activity: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per resolved station seen in valid trips, with its capacity."""
-    capacity = bounded_broadcast(station_capacity(stations))
+    capacity = station_capacity(stations)
     return activity.join(capacity, "station_id", "left").select(
         "station_id", "station_name", "lat", "lng", "appearance_count", "capacity"
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dockline.functions import TRIP_RADIUS_KM, haversine
 from dockline.schemas import ENRICHED_COLUMNS, FACT_COLUMNS
-from dockline.sources.sinks import bounded_broadcast
 
 # Station id prefixes of the neighbouring network, masked out of every trip.
 OUT_OF_NETWORK_PREFIXES = ("JC", "HB")
@@ -50,7 +49,7 @@ def enriched_trips(
     a NULL raw id keeps its coordinates. Distance is the haversine distance
     on a sphere of 3961 miles, NULL when any coordinate is NULL.
     """
-    lookup = bounded_broadcast(
+    lookup = (
         mapping.select("station_id", "station_name", "canonical_station_id")
     )
     trips = typed.filter(valid_duration(min_minutes, max_minutes))

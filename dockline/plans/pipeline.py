@@ -14,15 +14,15 @@ from __future__ import annotations
 import hashlib
 import os
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dockline.operators import feed_history, flows, ingest, marts, spatial, stations, trips
 from dockline.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, TYPED_TRIP_COLUMNS
 from dockline.sources import readers
-from dockline.sources.sinks import cut_lineage, read_table, replace_partitions, replace_table
+from dockline.sources.sinks import read_table, replace_table
 
 # Raw input tables expected in an input folder.
 TRIP_RECORDS = "trip_records.parquet"
@@ -51,8 +51,20 @@ def _input_key(root: str) -> str:
 
 
 def default_tables_root(spark: SparkSession, root: str) -> str:
-    """Where the tables built from input folder ``root`` are written."""
-    return f"{shared_storage(spark)}/dockline-tables/{_input_key(root)}"
+    """A new folder for the tables built from input folder ``root``.
+
+    Every build has a folder of its own, so that results of earlier builds stay readable.
+    """
+    return f"{shared_storage(spark)}/dockline-tables/{_input_key(root)}/{uuid4().hex}"
+
+
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a file of the three input tables is added, replaced or removed."""
+    tables = f"{root.rstrip('/')}/{{{TRIP_RECORDS},{STATION_FEED},{SERVICE_ZONES}}}"
+    # Only names, sizes and times are asked for, so no file is opened.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("*"), F.sum(state)).first())
 
 
 class StationPipeline:
@@ -116,16 +128,15 @@ class StationPipeline:
         into or out of the month is honoured while other rides are not read
         past the scan; only that month's partition is replaced.
         """
-        _ = self.typed
+        others = self.typed.filter(ingest.start_month() != month)
         typed = ingest.typed_trips(ingest.rides_touching_month(self.raw_trips, month))
         month_rows = typed.withColumn("start_month", ingest.start_month()).filter(
             F.col("start_month") == month
         )
-        path = self.table_path("typed_trips")
-        replace_partitions(month_rows, path, ("start_month",))
-        fresh = read_table(self.spark, path)
-        self.__dict__["typed"] = fresh.select(*TYPED_TRIP_COLUMNS)
-        return fresh.filter(F.col("start_month") == month).select(*TYPED_TRIP_COLUMNS)
+        # The month gets a new folder; the other months keep their files, and earlier results stay readable.
+        rebuilt = self.materialize(month_rows.select(*TYPED_TRIP_COLUMNS), f"typed_trips_{month}_{uuid4().hex}")
+        self.__dict__["typed"] = others.unionByName(rebuilt)
+        return rebuilt
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -240,17 +251,10 @@ class StationPipeline:
         out = self.materialize(marts.routes(self.facts, self.dim), "routes")
         return out.orderBy(F.desc("trip_count"), "start_station_id", "end_station_id")
 
+    @cached_property
     def capacity_history(self) -> DataFrame:
-        """Merge the history recomputed from every feed document into its table."""
-        fresh = feed_history.station_capacity_history(self.feed)
-        path = self.table_path("station_capacity_history")
-        try:
-            existing = read_table(self.spark, path)
-        except AnalysisException:
-            existing = None
-        merged = fresh if existing is None else cut_lineage(feed_history.merge_capacity_history(existing, fresh))
-        replace_table(merged, path)
-        return read_table(self.spark, path)
+        """Every station's versions over all feed documents, late ones included."""
+        return self.materialize(feed_history.station_capacity_history(self.feed), "station_capacity_history")
 
     @cached_property
     def daily_trips(self) -> DataFrame:
@@ -258,17 +262,20 @@ class StationPipeline:
         return out.orderBy("trip_date")
 
 
-_PIPELINES: dict[tuple[str, str], StationPipeline] = {}
+_PIPELINES: dict[tuple[str, str], tuple[StationPipeline, tuple]] = {}
 
 
 def pipeline(spark: SparkSession, root: str) -> StationPipeline:
-    """The session's pipeline over input folder ``root``, built once per session."""
+    """The session's pipeline over the files that input folder ``root`` holds now.
+
+    Layers are built once in a session for as long as the input stays the same.
+    """
     key = (spark.sparkContext.applicationId, _input_key(root))
-    found = _PIPELINES.get(key)
-    if found is None or found.spark is not spark:
-        found = StationPipeline(spark, root)
+    found, state = _PIPELINES.get(key), input_state(spark, root)
+    if found is None or found[0].spark is not spark or found[1] != state:
+        found = StationPipeline(spark, root), state
         _PIPELINES[key] = found
-    return found
+    return found[0]
 
 
 def forget_pipelines() -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing
-from dockline.plans.pipeline import StationPipeline, pipeline
+from dockline.plans.pipeline import StationPipeline, forget_pipelines, pipeline
 from dockline.sources.sinks import register_views
 from dockline.streaming import trips as streaming
 
@@ -263,6 +263,7 @@ def validate_station_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def build_all_marts(spark: SparkSession, root: str) -> DataFrame:
     """Build every layer from raw input, run all checks and report mart sizes."""
+    forget_pipelines()
     p = pipeline(spark, root)
     marts = {
         "trip_facts": p.trip_facts_table,
@@ -447,8 +448,8 @@ def rebuild_trip_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_capacity_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned history of each station's name and capacity, merged into its table."""
-    return pipeline(spark, root).capacity_history()
+    """Versioned history of each station's name and capacity over all feed documents."""
+    return pipeline(spark, root).capacity_history
 
 
 def feed_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -181,19 +181,15 @@ arrivals AS (
         count(DISTINCT ride_id) FILTER (WHERE user_type = 'casual') AS arrivals_casual
     FROM facts WHERE end_station_id IS NOT NULL GROUP BY end_station_id
 ),
-daily_dep AS (
-    SELECT start_station_id AS station_id, trip_date, count(*) AS n FROM facts
-    WHERE start_station_id IS NOT NULL GROUP BY ALL
-),
-daily_arr AS (
-    SELECT end_station_id AS station_id, trip_date, count(*) AS n FROM facts
-    WHERE end_station_id IS NOT NULL GROUP BY ALL
+day_ends AS (
+    SELECT start_station_id AS station_id, trip_date, 0 AS arrived FROM facts
+    UNION ALL
+    SELECT end_station_id, trip_date, 1 FROM facts
 ),
 daily_flow AS (
-    SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.trip_date, a.trip_date) AS trip_date,
-        coalesce(d.n, 0) AS departures, coalesce(a.n, 0) AS arrivals,
-        coalesce(a.n, 0) - coalesce(d.n, 0) AS net_flow
-    FROM daily_dep d FULL JOIN daily_arr a ON a.station_id = d.station_id AND a.trip_date = d.trip_date
+    SELECT station_id, trip_date, count(*) FILTER (WHERE arrived = 0) AS departures,
+        count(*) FILTER (WHERE arrived = 1) AS arrivals, CAST(sum(2 * arrived - 1) AS BIGINT) AS net_flow
+    FROM day_ends WHERE station_id IS NOT NULL GROUP BY ALL
 ),
 events AS (
     SELECT start_station_id AS station_id, started_at AS ts, -1 AS delta FROM enriched WHERE start_station_id IS NOT NULL

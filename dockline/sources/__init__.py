@@ -8,8 +8,6 @@ from dockline.sources.readers import (
     read_trip_records,
 )
 from dockline.sources.sinks import (
-    BROADCAST_MAX_ROWS,
-    bounded_broadcast,
     cut_lineage,
     read_table,
     register_views,
@@ -19,8 +17,6 @@ from dockline.sources.sinks import (
 )
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
-    "bounded_broadcast",
     "cut_lineage",
     "read_feed_documents",
     "read_service_zones",

@@ -28,15 +28,15 @@ def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
 def read_trip_exports(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Trip export CSV files with a header, every field kept as text.
 
-    Columns bind by header name, empty fields become NULL, and every row is
+    Columns bind by header name, in any order that all ``paths`` share; empty fields become NULL, and every row is
     kept. ``source_file`` is the file name and ``landed_at`` the file's
     modification time, read as a wall-clock time.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (
-        spark.read.schema(TRIP_EXPORT_SCHEMA)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .csv(paths)
     )

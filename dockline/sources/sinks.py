@@ -1,4 +1,4 @@
-"""Table writers and the size check that guards every broadcast.
+"""Table writers.
 
 Tables are Parquet folders. A full write replaces the folder, so a rerun
 never appends; a partial rebuild replaces only the partitions present in the
@@ -10,12 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a lookup may have and still be broadcast to every task.
-# Station-sized lookups hold a few thousand rows; beyond this bound the
-# join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 250_000
 
 
 def replace_table(
@@ -77,15 +71,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint()
     finally:
         cached.unpersist()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows. Call it on materialized
-    lookups so the check is cheap; larger inputs are returned unmarked and
-    join by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
