@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.llm import decontaminate, jaccard_join, line_dedup, quality_rules, source_mix
+from dockline.plans.pipeline import shared_storage
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,10 +56,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     Each stage's result is written as Parquet to a new folder in the session's checkpoint
     folder (``spark.checkpoint.dir``), which all executors have to share, and stays there.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), f"{shared}/corpus-{uuid4().hex}"
+    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), f"{shared_storage(spark)}/corpus-{uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dockline.llm import blocks
 from dockline.llm.packed import Texts, binaries, scramble, word_runs
 from dockline.operators.components import connected_components
+from dockline.plans.pipeline import shared_storage
 
 # Documents that one task multiplies with each other at most.
 CELL_DOCS = 4096
@@ -198,4 +199,5 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
+    shared_storage(spark)  # sets a checkpoint folder if the session has none
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.plans.pipeline import shared_storage
+
 MIN_SITES = 6
 # Share of a document's characters above which its widespread lines are taken for a copy.
 MAX_COPY_SHARE = 0.5
@@ -51,4 +53,5 @@ def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that six or more sources carry."""
+    shared_storage(spark)  # sets a checkpoint folder if the session has none
     return remove_widespread_lines(spark.read.parquet(f"{root}/documents.parquet"))

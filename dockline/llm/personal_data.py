@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.plans.pipeline import shared_storage
+
 # A match begins where a run of its first characters does, or where the last match ended; so long runs are read once.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -129,6 +131,7 @@ def span_list(spans: Column) -> Column:
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts by kind, where it stands, and a digest of the spans known by form."""
+    shared_storage(spark)  # sets a checkpoint folder if the session has none
     found = find_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
     counts = [F.size(F.filter("spans", lambda s: s.kind == k)).cast("long").alias(f"n_{k}") for k in PATTERNS]
     base = F.filter("spans", lambda s: s.kind.isin(*PATTERNS))

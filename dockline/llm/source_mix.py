@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dockline.plans.pipeline import shared_storage
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 SHARD_WORDS = 1 << 20
@@ -169,4 +171,5 @@ def mix_shares(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
 
 def source_mix_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources, weighted 5, 2 and 1 in turn, takes of each document."""
+    shared_storage(spark)  # sets a checkpoint folder if the session has none
     return mix_shares(spark.read.parquet(f"{root}/documents.parquet"))

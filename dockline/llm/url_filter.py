@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.plans.pipeline import shared_storage
+
 # Host and path beginnings with their verdict; the longest that fits decides.
 RULES = (
     ("com/", "allow"),
@@ -92,6 +94,7 @@ def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: s
 
 def url_report(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts on all pages; judged ones, by the labels with their number, are bad if of low quality or toxic."""
+    shared_storage(spark)  # sets a checkpoint folder if the session has none
     pages, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("pages", "labels"))
     bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     judged = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(url_host(F.col("url")).alias("host"), bad.alias("bad"))
