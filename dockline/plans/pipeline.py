@@ -68,12 +68,17 @@ def input_state(spark: SparkSession, root: str) -> tuple:
 
 
 class StationPipeline:
-    """All layers of the build over one input folder, built on first use."""
+    """All layers of the build over one input folder, built on first use.
 
-    def __init__(self, spark: SparkSession, root: str, tables_root: str | None = None):
+    ``trips`` gives the landed trip rows when they are not in the folder's own table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables_root: str | None = None, trips: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables_root = tables_root or default_tables_root(spark, root)
+        if trips is not None:
+            self.raw_trips = trips
 
     # -- helpers -----------------------------------------------------------
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing
+from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing, planning
 from dockline.plans.pipeline import StationPipeline, forget_pipelines, pipeline
+from dockline.sources.readers import read_trip_exports
 from dockline.sources.sinks import register_views
 from dockline.streaming import trips as streaming
 
@@ -27,6 +28,11 @@ def ingest_trip_records(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).typed
 
 
+def ingest_trip_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips from the trip export CSV files under ``folder``; the quarantine is written beside them."""
+    return StationPipeline(spark, folder, trips=read_trip_exports(spark, folder)).typed
+
+
 def invalid_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: rides whose current version fails validation, with the reason."""
     return pipeline(spark, root).quarantine
@@ -434,6 +440,39 @@ def area_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     return analyses.area_trip_volume(pipeline(spark, root).enriched)
 
 
+# -- station planning ------------------------------------------------------------
+
+
+def station_dock_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Docks missing on each station's worst days, and docks that no day needed."""
+    p = pipeline(spark, root)
+    return planning.dock_shortfall(p.dim, p.daily_flow, p.swing)
+
+
+def station_rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's truck moves from stations that filled to the nearest that drained."""
+    p = pipeline(spark, root)
+    return planning.rebalancing_plan(p.daily_flow, p.dim)
+
+
+def station_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stations seen in trips beside those the feed lists."""
+    p = pipeline(spark, root)
+    return planning.feed_reconciliation(p.dim, p.station_table)
+
+
+def station_merge_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of close stations that id resolution kept apart."""
+    p = pipeline(spark, root)
+    return planning.merge_candidates(p.dim, p.demand_flows, p.station_table)
+
+
+def station_observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of dates without any trip at a station."""
+    p = pipeline(spark, root)
+    return planning.observation_gaps(p.facts, p.daily_flow)
+
+
 # -- landing, history and incremental jobs -----------------------------------------
 
 

@@ -620,6 +620,47 @@ SELECT CAST(floor(start_lat * 100) AS BIGINT) AS lat_cell, CAST(floor(start_lng
     count(*) AS trips, count(*) FILTER (WHERE start_station_id IS NULL) AS dockless_trips
 FROM enriched WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL GROUP BY ALL
 """
+STATION_DOCK_SHORTFALL = """
+SELECT d.station_id, d.station_name, d.capacity, greatest(f.gain - d.capacity, 0) AS extra_docks,
+    greatest(-f.loss - d.capacity, 0) AS extra_docks_drain, greatest(w.widest - d.capacity, 0) AS extra_docks_swing,
+    greatest(d.capacity - w.widest, 0) AS spare_docks,
+    (SELECT count(*) FROM daily_flow x WHERE x.station_id = d.station_id AND abs(x.net_flow) > d.capacity) AS days_over_capacity
+FROM dim d
+JOIN (SELECT station_id, max(net_flow) AS gain, min(net_flow) AS loss FROM daily_flow GROUP BY 1) f USING (station_id)
+JOIN (SELECT station_id, max(day_swing) AS widest FROM swing GROUP BY 1) w USING (station_id)
+WHERE d.capacity IS NOT NULL
+"""
+METRES_APART = """2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2))))"""
+STATION_FEED_RECONCILIATION = f"""
+SELECT coalesce(d.station_id, s.station_id) AS station_id, d.station_id IS NOT NULL AS in_trips,
+    s.station_id IS NOT NULL AS in_feed, coalesce(d.appearance_count, 0) AS appearance_count,
+    d.station_name AS trip_name, s.feed_name, s.capacity, p.same_place
+FROM dim d
+FULL JOIN (SELECT station_id, max(station_name) AS feed_name, max(capacity) AS capacity FROM stations
+           WHERE station_id IS NOT NULL GROUP BY 1) s ON s.station_id = d.station_id
+LEFT JOIN (SELECT a.station_id, bool_or({METRES_APART} <= 100) AS same_place
+           FROM dim a JOIN stations b ON a.station_id = b.station_id GROUP BY 1) p ON p.station_id = d.station_id
+"""
+STATION_MERGE_CANDIDATES = f"""
+SELECT a.station_id AS station_a, b.station_id AS station_b, {METRES_APART} AS distance_m,
+    a.station_name = b.station_name AS same_name,
+    (SELECT count(DISTINCT station_id) FROM stations s WHERE s.station_id IN (a.station_id, b.station_id)) AS listed_ids,
+    fa.net_flow AS net_flow_a, fb.net_flow AS net_flow_b, fa.net_flow + fb.net_flow AS merged_net_flow
+FROM dim a JOIN dim b ON a.station_id < b.station_id AND {METRES_APART} <= 100
+JOIN flows fa ON fa.station_id = a.station_id JOIN flows fb ON fb.station_id = b.station_id
+"""
+STATION_OBSERVATION_GAPS = """
+SELECT station_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days,
+    CASE WHEN max(day) < min(opened) THEN 'before_first' WHEN min(day) > max(closed) THEN 'after_last' ELSE 'between' END AS kind
+FROM (
+    SELECT s.*, c.day, c.day - CAST(row_number() OVER (PARTITION BY s.station_id ORDER BY c.day) AS INTEGER) AS run
+    FROM (SELECT station_id, min(trip_date) AS opened, max(trip_date) AS closed FROM daily_flow GROUP BY 1) s
+    CROSS JOIN (SELECT CAST(unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY)) AS DATE) AS day FROM facts) c
+    LEFT JOIN daily_flow f ON f.station_id = s.station_id AND f.trip_date = c.day
+    WHERE f.station_id IS NULL
+) GROUP BY station_id, run
+"""
 HEAVY_HITTER_ROUTES = """
 SELECT start_station_id, end_station_id, count(*) AS est_trip_count
 FROM facts WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL
@@ -886,6 +927,10 @@ STATEMENTS = {
     "route_pair_asymmetry": with_layers(ROUTE_PAIR_ASYMMETRY),
     "zone_flow_matrix": with_layers(ZONE_FLOW_MATRIX),
     "area_trip_volume": with_layers(AREA_TRIP_VOLUME),
+    "station_dock_shortfall": with_layers(STATION_DOCK_SHORTFALL),
+    "station_feed_reconciliation": with_layers(STATION_FEED_RECONCILIATION),
+    "station_merge_candidates": with_layers(STATION_MERGE_CANDIDATES),
+    "station_observation_gaps": with_layers(STATION_OBSERVATION_GAPS),
     "heavy_hitter_routes": with_layers(HEAVY_HITTER_ROUTES),
     "station_network_components": with_layers(STATION_NETWORK_COMPONENTS, NETWORK_COMPONENTS_LAYERS),
     "trip_landing_quality": with_layers(TRIP_LANDING_QUALITY, TRIP_LANDING_QUALITY_LAYERS),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.schemas import (
@@ -25,26 +25,40 @@ def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_RECORDS_SCHEMA).parquet(path)
 
 
+def _exports(spark: SparkSession) -> DataFrameReader:
+    # An empty field is NULL and a quoted empty one is empty text, so NULL needs a mark that no text holds.
+    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "nullValue": "\x01", "mode": "FAILFAST"}
+    return spark.read.options(**options)
+
+
 def read_trip_exports(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Trip export CSV files with a header, every field kept as text.
 
-    Columns bind by header name, in any order that all ``paths`` share; empty fields become NULL, and every row is
-    kept. ``source_file`` is the file name and ``landed_at`` the file's
-    modification time, read as a wall-clock time.
+    Columns bind by header name, in an order of each file's own; empty fields
+    become NULL, quoted empty ones empty text, and every row is kept. Files may
+    name the drop file and landing time in columns ``source_file`` and
+    ``landed_at``; otherwise these are the file's name and its modification
+    time, read as a wall-clock time. Quoted fields may hold line breaks, so a
+    file is read by one task. Headers are read first, by a small job for each file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
-    return raw.select(
-        *TRIP_EXPORT_SCHEMA.fieldNames(),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path")
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for row in files.toLocalIterator():
+        orders.setdefault(tuple(_exports(spark).csv(row["path"]).columns), []).append(row["path"])
+    landed = {"source_file": "_metadata.file_name", "landed_at": "_metadata.file_modification_time"}
+    rows = spark.createDataFrame([], TRIP_RECORDS_SCHEMA)
+    for header, same in orders.items():
+        if header:
+            origin = {name: F.col(name if name in header else given) for name, given in landed.items()}
+            rows = rows.unionByName(
+                _exports(spark).csv(same).select(
+                    *TRIP_EXPORT_SCHEMA.fieldNames(),
+                    origin["source_file"].alias("source_file"),
+                    origin["landed_at"].cast("timestamp_ntz").alias("landed_at"),
+                )
+            )
+    return rows
 
 
 def read_station_feed(spark: SparkSession, path: str) -> DataFrame:
