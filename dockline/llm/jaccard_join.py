@@ -137,8 +137,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     # Equal sets are one row of the matrix, named by their smallest key.
     likely = sets.where("octet_length(items) > 0 AND key IS NOT NULL")
-    classes = likely.groupBy("size", "mark1", "mark2").agg(F.min("key").alias("name"), F.first("items").alias("items"))
-    rows = classes.select("name", "size", "items").checkpoint()
+    classes = likely.groupBy("size", "mark1", "mark2").agg(F.min("key").alias("name"), F.first("items").alias("items")).checkpoint()
+    rows = classes.select("name", "size", "items")
     members = likely.join(classes.select("size", "mark1", "mark2", "name"), ["size", "mark1", "mark2"]).select("key", "name")
 
     def heads(batches):
