@@ -58,6 +58,11 @@ def default_tables_root(spark: SparkSession, root: str) -> str:
     return f"{shared_storage(spark)}/dockline-tables/{_input_key(root)}/{uuid4().hex}"
 
 
+def current_trips_path(spark: SparkSession, root: str) -> str:
+    """The folder of the trips table that upserts of input folder ``root`` keep current, in all sessions."""
+    return f"{shared_storage(spark)}/dockline-tables/{_input_key(root)}/current_trips"
+
+
 def input_state(spark: SparkSession, root: str) -> tuple:
     """Changes whenever a file of the three input tables is added, replaced or removed."""
     tables = f"{root.rstrip('/')}/{{{TRIP_RECORDS},{STATION_FEED},{SERVICE_ZONES}}}"

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing, planning
-from dockline.plans.pipeline import StationPipeline, forget_pipelines, pipeline
+from dockline.plans.pipeline import StationPipeline, current_trips_path, forget_pipelines, pipeline
 from dockline.sources.readers import read_trip_exports
 from dockline.sources.sinks import register_views
 from dockline.streaming import trips as streaming
+from dockline.streaming.store import TripStore
 
 # Start month recomputed by the month rebuild job.
 REBUILD_MONTH = "2026-04"
@@ -500,21 +501,23 @@ def upsert_trip_records(spark: SparkSession, root: str) -> DataFrame:
     """Merge landed rows into the incremental typed trips table, run by run.
 
     Each run takes what landed up to the next month boundary after the
-    stored high-water mark, as a scheduler running the job monthly would,
-    until every landed row has been applied. The table belongs to the
-    session, so every session replays the whole sequence of runs.
+    latest merged landing, as a scheduler running the job monthly would,
+    until every landed row has been merged. The table belongs to the input
+    folder: later sessions go on where the last one stopped.
     """
     p = pipeline(spark, root)
-    table = p.table_path(f"incremental_typed_trips/{spark.sparkContext.applicationId}")
+    table = current_trips_path(spark, root)
     months = (
         p.raw_trips.select(F.date_format(F.add_months(F.trunc("landed_at", "month"), 1), "yyyy-MM-dd 00:00:00").alias("until"))
         .distinct()
         .orderBy("until")
     )
-    result = None
+    mark = TripStore(spark, table).high_water_mark()
+    if mark is not None:
+        months = months.where(F.col("until") > F.lit(mark.isoformat(" ")))
     for row in months.toLocalIterator():
-        result = streaming.upsert_trip_records(spark, p.raw_trips, table, row["until"])
-    return result if result is not None else p.typed.limit(0)
+        streaming.upsert_trip_records(spark, p.raw_trips, table, row["until"])
+    return TripStore(spark, table).typed()
 
 
 # -- summaries with bounded error ---------------------------------------------------

@@ -77,6 +77,13 @@ TYPED_TRIP_COLUMNS = (
     "landed_at",
 )
 
+TYPED_TRIP_DDL = (
+    "ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "start_station_name string, start_station_id string, end_station_name string, end_station_id string, "
+    "start_lat double, start_lng double, end_lat double, end_lng double, "
+    "user_type string, trip_duration_minutes double, source_file string, landed_at timestamp"
+)
+
 FACT_COLUMNS = (
     "ride_id",
     "start_station_id",

@@ -11,7 +11,6 @@ from dockline.sources.sinks import (
     cut_lineage,
     read_table,
     register_views,
-    replace_partitions,
     replace_table,
     write_marts,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "read_trip_exports",
     "read_trip_records",
     "register_views",
-    "replace_partitions",
     "replace_table",
     "write_marts",
 ]

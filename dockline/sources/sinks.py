@@ -1,8 +1,6 @@
 """Table writers.
 
-Tables are Parquet folders. A full write replaces the folder, so a rerun
-never appends; a partial rebuild replaces only the partitions present in the
-new rows (dynamic partition overwrite), leaving other partitions untouched.
+Tables are Parquet folders. A write replaces the folder, so a rerun never appends.
 """
 
 from __future__ import annotations
@@ -24,16 +22,6 @@ def replace_table(
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def write_marts(marts: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Replace each mart as ``<root>/<name>`` and register it as a SQL view.
 

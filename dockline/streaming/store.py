@@ -1,157 +1,123 @@
-"""A typed-trips table kept current by ride_id, for streams and incremental runs.
-
-The store is a folder of Parquet *epochs*. Each batch of landed rows is
-applied as one epoch: the batch's latest version of each ride is compared
-with the stored current version (read from earlier epochs only), and the
-rides whose version moved forward are written to ``epochs/epoch=<n>``.
-Reading takes, per ride, the greatest (landed_at, source_file) version over
-all epochs, so the order in which batches arrive never matters.
-
-Writing an epoch replaces only that epoch's partition, and an epoch's input
-and the epochs it reads are fixed, so replaying an epoch after a failure
-writes the same rows again: exactly-once in effect. Invalid current versions
-stay in the store with their reason and form the quarantine.
-
-Every ``compact_every`` epochs a snapshot of the current versions is written
-to ``snapshots/upto=<n>``; later reads start from the newest snapshot and
-only scan the epochs after it.
+"""Tables kept current batch by batch: typed trips by ride id, and results derived from them.
+
+A table is stored in one page for each day. A batch writes new pages for the days that
+it changes and then a catalogue that names every day's current page, so its cost follows
+the days it touches, not the history. Pages are never changed once written: readers
+and earlier results are undisturbed, and a batch that is repeated after a failure starts
+from the same pages and ends with the same rows. Superseded pages stay on disk until
+the storage's own retention rule removes them.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from uuid import uuid4
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dockline.operators import ingest
-from dockline.schemas import TRIP_EXPORT_FIELDS
-from dockline.sources.sinks import cut_lineage, replace_partitions, replace_table
+from dockline.schemas import TRIP_EXPORT_FIELDS, TYPED_TRIP_COLUMNS, TYPED_TRIP_DDL
+from dockline.sources.sinks import cut_lineage, replace_table
 
 RAW_FIELDS = (*TRIP_EXPORT_FIELDS, "source_file", "landed_at")
-COMPACT_EVERY = 50
-
-
-def _version(prefix: str = "") -> F.Column:
-    return F.struct(F.col(f"{prefix}landed_at").alias("landed_at"), F.col(f"{prefix}source_file").alias("source_file"))
-
-
-class TripVersionStore:
-    """Current version of every ride seen so far, stored under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
+VERSIONS_DDL = "ride_id string, landed_at timestamp_ntz, source_file string, reason string, day string, epoch int"
 
-    @property
-    def epochs_path(self) -> str:
-        return f"{self.root}/epochs"
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.root}/snapshots"
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
 
-    def _latest_snapshot(self, before_epoch: int | None) -> tuple[int, DataFrame | None]:
-        snaps = self._read(self.snapshots_path)
-        if snaps is None:
-            return -1, None
-        marks = snaps.select("upto").distinct()
-        if before_epoch is not None:
-            marks = marks.filter(F.col("upto") < before_epoch)
-        upto = marks.agg(F.max("upto")).first()[0]
-        if upto is None:
-            return -1, None
-        return upto, snaps.filter(F.col("upto") == upto).drop("upto")
+class DayPages:
+    """A table under ``root`` with the columns ``schema``, stored in pages by day (``yyyy-MM-dd``)."""
 
-    def current_raw(self, before_epoch: int | None = None, rides: DataFrame | None = None) -> DataFrame:
-        """Current raw version (with ``reason``) per ride over epochs < ``before_epoch``.
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-        With ``rides`` (a frame with ``ride_id``), only those rides are read:
-        the stored rows are semi-joined to them before the per-ride aggregate,
-        so a micro-batch never aggregates the whole history.
-        """
-        upto, snapshot = self._latest_snapshot(before_epoch)
-        epochs = self._read(self.epochs_path)
-        parts = []
-        if snapshot is not None:
-            parts.append(snapshot)
-        if epochs is not None:
-            keep = F.col("epoch") > upto
-            if before_epoch is not None:
-                keep = keep & (F.col("epoch") < before_epoch)
-            parts.append(epochs.filter(keep).drop("epoch"))
-        if not parts:
-            schema = ", ".join(
-                [f"{c} string" for c in TRIP_EXPORT_FIELDS] + ["source_file string", "landed_at timestamp_ntz", "reason string"]
-            )
-            return self.spark.createDataFrame([], schema)
-        rows = parts[0]
-        for more in parts[1:]:
-            rows = rows.unionByName(more)
-        if rides is not None:
-            rows = rows.join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
-        return ingest.current_versions(rows.drop("reason")).transform(ingest.with_rejection_reason)
-
-    def apply(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """Apply one batch of landed rows as ``epoch``; return the changes.
-
-        The result has one row per ride whose current version moved forward:
-        ``new`` (the version now current) and ``old`` (the one it replaced,
-        NULL for a new ride), both raw structs with their ``reason``.
+    def last_epoch(self) -> int:
+        """Number of the last complete batch, -1 before any."""
+        catalogue = read_written(self.spark, f"{self.root}/catalogue", "pages map<string,string>, epoch int")
+        last = catalogue.agg(F.max("epoch")).first()[0]
+        return -1 if last is None else last
+
+    def pages(self, epoch: int) -> dict[str, str]:
+        """The folder of each day's page, as of batch ``epoch``."""
+        if epoch < 0:
+            return {}
+        return self.spark.read.schema("pages map<string,string>").parquet(f"{self.root}/catalogue/epoch={epoch}").first()[0]
+
+    def read(self, epoch: int | None = None, days: set[str] | None = None) -> DataFrame:
+        """The rows as of batch ``epoch`` (the last one by default), of all days or only of ``days``."""
+        pages = self.pages(self.last_epoch() if epoch is None else epoch)
+        paths = [f"{self.root}/pages/{page}" for day, page in sorted(pages.items()) if days is None or day in days]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame, days: set[str], epoch: int) -> None:
+        """Make ``rows``, which have a ``day`` column, the whole content of ``days`` from batch ``epoch`` on."""
+        folder = f"{epoch}-{uuid4().hex}"  # new for each attempt
+        path = f"{self.root}/pages/{folder}"
+        # Rebalancing gives small days one file each and splits large ones over tasks.
+        replace_table(rows.hint("rebalance", "day"), path, ("day",))
+        filled = self.spark.read.schema(f"{self.schema}, day string").parquet(path).select("day").distinct().collect()
+        pages = {day: page for day, page in self.pages(epoch - 1).items() if day not in days}
+        pages |= {row["day"]: f"{folder}/day={row['day']}" for row in filled}
+        catalogue = self.spark.createDataFrame([(pages,)], "pages map<string,string>").coalesce(1)
+        replace_table(catalogue, f"{self.root}/catalogue/epoch={epoch}")
+
+
+class TripStore:
+    """Typed trips and quarantine under ``root``, with one current version for each ride.
+
+    ``versions`` lists each version that became current, in five narrow columns. It tells
+    which rides of a batch are known and on which day they are stored, and holds the
+    rejected ones with their reason.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.trips = DayPages(spark, f"{self.root}/typed_trips", TYPED_TRIP_DDL)
+
+    def _versions(self, epoch: int) -> DataFrame:
+        return read_written(self.spark, f"{self.root}/versions", VERSIONS_DDL).where(F.col("epoch") <= epoch)
+
+    def apply(self, batch: DataFrame, epoch: int) -> set[str]:
+        """Merge landed rows as batch ``epoch``, the one after the last; return the start days that changed.
+
+        A row replaces its ride's stored version only if it landed later, ties going to the
+        greater file name. A ride whose current version is invalid leaves the typed trips.
         """
         fresh = ingest.with_rejection_reason(ingest.current_versions(batch.select(*RAW_FIELDS)))
-        touched = self.current_raw(before_epoch=epoch, rides=fresh)
-        cols = [*RAW_FIELDS, "reason"]
-        new = fresh.select("ride_id", F.struct(*cols).alias("new"))
-        old = touched.select("ride_id", F.struct(*cols).alias("old"))
-        paired = new.join(old, "ride_id", "left")
-        moved = paired.filter(
-            F.col("old").isNull()
-            | (_version("new.") > _version("old."))
-        )
-        moved = cut_lineage(moved)
-        replace_partitions(
-            moved.select("new.*").withColumn("epoch", F.lit(epoch)), self.epochs_path, ["epoch"]
-        )
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-            self.compact(epoch)
-        return moved
-
-    def compact(self, upto: int) -> None:
-        """Write a snapshot of the current versions over epochs <= ``upto``."""
-        snapshot = cut_lineage(self.current_raw(before_epoch=upto + 1))
-        replace_partitions(snapshot.withColumn("upto", F.lit(upto)), self.snapshots_path, ["upto"])
+        fresh = cut_lineage(fresh.withColumn("day", F.when(F.col("reason").isNull(), F.substring("started_at", 1, 10))))
+        known = self._versions(epoch - 1).join(fresh.select("ride_id"), "ride_id", "left_semi")
+        known = known.groupBy("ride_id").agg(F.max(F.struct("landed_at", "source_file", "day")).alias("old"))
+        newer = F.struct("landed_at", "source_file") > F.struct("old.landed_at", "old.source_file")
+        moved = cut_lineage(fresh.join(known, "ride_id", "left").where(F.col("old").isNull() | newer))
+
+        days = moved.select(F.explode(F.array("day", "old.day")).alias("day")).where("day IS NOT NULL").distinct()
+        days = {row["day"] for row in days.collect()}  # calendar days, however many rows there are
+        kept = self.trips.read(epoch - 1, days).join(moved.select("ride_id"), "ride_id", "left_anti")
+        trips = kept.select(*TYPED_TRIP_COLUMNS).unionByName(ingest.type_trips(moved))
+        replace_table(moved.select("ride_id", "landed_at", "source_file", "reason", "day"), f"{self.root}/versions/epoch={epoch}")
+        self.trips.replace(trips.withColumn("day", F.date_format("started_at", "yyyy-MM-dd")), days, epoch)
+        return days
 
     def typed(self) -> DataFrame:
         """Typed trips: the current version of every ride, when it is valid."""
-        return ingest.type_trips(self.current_raw())
+        return self.trips.read()
 
     def quarantine(self) -> DataFrame:
         """Rides whose current version is invalid, with the first failing rule."""
-        return ingest.quarantine_rows(self.current_raw())
-
-    # -- landing high-water mark for incremental runs ------------------------
+        latest = F.max(F.struct("landed_at", "source_file", "reason")).alias("v")
+        current = self._versions(self.trips.last_epoch()).groupBy("ride_id").agg(latest)
+        return ingest.quarantine_rows(current.select("ride_id", "v.*"))
 
-    @property
-    def mark_path(self) -> str:
-        return f"{self.root}/high_water_mark"
-
-    def high_water_mark_table(self) -> DataFrame | None:
-        """One row (landed_at, epoch) of the latest applied landing, or None."""
-        return self._read(self.mark_path)
-
-    def last_epoch(self) -> int:
-        """Number of the last applied epoch, -1 before any run."""
-        mark = self.high_water_mark_table()
-        row = mark.first() if mark is not None else None
-        return int(row["epoch"]) if row else -1
-
-    def set_high_water_mark(self, mark: DataFrame) -> None:
-        """Store the (landed_at, epoch) row of the latest applied landing."""
-        replace_table(mark, self.mark_path)
+    def high_water_mark(self) -> datetime | None:
+        """The latest landing among all rows merged so far."""
+        return self._versions(self.trips.last_epoch()).agg(F.max("landed_at")).first()[0]

@@ -1,37 +1,35 @@
 """Structured Streaming ingest of landed trip rows, and incremental upserts.
 
-``readStream`` watches a landing folder of Parquet drop files. Each
-micro-batch goes through ``foreachBatch`` into a :class:`TripVersionStore`,
-which keeps one current version per ride however late a row lands (there is
-no watermark: a revision weeks later still replaces its ride). The stream's
-checkpoint records which files each batch consumed, and every sink write is
-keyed by the batch id, so a restart neither loses nor repeats rows.
-
-Derived results (daily trip counts, station daily flows) are kept as
-per-batch *deltas*: the change of a ride's current version retracts the old
-version's contribution and adds the new one's, so a revision that moves a
-trip to another day, or out of the valid duration range, is honoured. The
-result is the sum of all deltas per key.
+``readStream`` watches a landing folder of Parquet drop files. Each micro-batch goes
+through ``foreachBatch`` into a :class:`TripStore`, which keeps one current version per
+ride however late a row lands (there is no watermark: a revision weeks later still
+replaces its ride). The stream's checkpoint records which files each batch consumed, and
+every write is keyed by the batch id, so a restart neither loses nor repeats rows.
+
+Derived results (daily trip counts, station flows and swings) are tables of their own. After
+each batch they are computed anew for the days that it changed, from the stored trips.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from dockline.functions import stack_endpoints
-from dockline.operators import ingest, trips
+from dockline.operators import flows, ingest, trips
 from dockline.schemas import TRIP_RECORDS_SCHEMA
-from dockline.sources.sinks import cut_lineage, replace_partitions
-from dockline.streaming.store import TripVersionStore
+from dockline.streaming.store import DayPages, TripStore
 
 # Drop files read per micro-batch.
 FILES_PER_BATCH = 20
 
+DAILY_COUNTS_DDL = "trip_date date, trip_count bigint"
+STATION_FLOW_DDL = "station_id string, trip_date date, departures bigint, arrivals bigint, net_flow bigint"
+STATION_SWING_DDL = "station_id string, event_date date, day_swing bigint"
+
 
 def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed trip rows as a stream over every Parquet file under ``landing``."""
@@ -47,22 +45,22 @@ def start_trip_stream(
     spark: SparkSession,
     landing: str,
     out: str,
-    on_changes: Callable[[DataFrame, int], None] | None = None,
+    on_days: Callable[[TripStore, set[str], int], None] | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting ``landing`` into the trip store under ``out``.
 
-    ``on_changes(changes, batch_id)`` receives each batch's changed rides
-    (``new`` and ``old`` raw versions) after the store has applied them.
-    With ``available_now`` the query drains the files present and stops.
+    ``on_days(store, days, batch_id)`` is called once the store has applied a batch,
+    with the start days whose trips changed. With ``available_now`` the query drains
+    the files present and stops.
     """
-    store = TripVersionStore(spark, f"{out}/store")
+    store = TripStore(spark, f"{out}/store")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = store.apply(batch, batch_id)
-        if on_changes is not None:
-            on_changes(changes, batch_id)
+        days = store.apply(batch, batch_id)
+        if on_days is not None:
+            on_days(store, days, batch_id)
 
     writer = (
         read_landing_stream(spark, landing, files_per_batch)
@@ -75,129 +73,93 @@ def start_trip_stream(
 
 def stream_trip_records(spark: SparkSession, out: str) -> DataFrame:
     """Typed trips held by the stream's store under ``out``."""
-    return TripVersionStore(spark, f"{out}/store").typed()
+    return TripStore(spark, f"{out}/store").typed()
 
 
 def stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Rides whose current version in the stream's store is invalid."""
-    return TripVersionStore(spark, f"{out}/store").quarantine()
-
-
-# -- deltas --------------------------------------------------------------------
-
-
-def _versions(changes: DataFrame, side: str, sign: int) -> DataFrame:
-    """Typed rows of one side of the changes, with the side's sign."""
-    rows = changes.filter(F.col(side).isNotNull()).select(f"{side}.*")
-    return ingest.type_trips(rows).withColumn("sign", F.lit(sign))
-
-
-def daily_count_deltas(changes: DataFrame) -> DataFrame:
-    """Change of typed-trip counts per start date caused by version changes."""
-    signed = _versions(changes, "new", 1).unionByName(_versions(changes, "old", -1))
-    return signed.groupBy(F.to_date("started_at").alias("trip_date")).agg(F.sum("sign").alias("delta"))
-
-
-def station_flow_deltas(changes: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Change of station daily departures and arrivals caused by version changes."""
-    frames = []
-    for side, sign in (("new", 1), ("old", -1)):
-        typed = _versions(changes, side, sign)
-        enriched = trips.enriched_trips(typed.drop("sign"), mapping).withColumn("sign", F.lit(sign))
-        frames.append(enriched)
-    signed = frames[0].unionByName(frames[1])
-    ends = stack_endpoints(
-        signed,
-        {
-            "station_id": (F.col("start_station_id"), F.col("end_station_id")),
-            "trip_date": (F.col("trip_date"), F.col("trip_date")),
-            "sign": (F.col("sign"), F.col("sign")),
-        },
-    ).filter(F.col("station_id").isNotNull())
-    return ends.groupBy("station_id", "trip_date").agg(
-        F.sum(F.when(F.col("side") == "start", F.col("sign")).otherwise(0)).alias("departures"),
-        F.sum(F.when(F.col("side") == "end", F.col("sign")).otherwise(0)).alias("arrivals"),
-    )
+    return TripStore(spark, f"{out}/store").quarantine()
 
 
-def write_deltas(deltas: DataFrame, out: str, batch_id: int) -> None:
-    """Store one batch's deltas, replacing any earlier attempt of that batch."""
-    replace_partitions(deltas.withColumn("batch", F.lit(batch_id)), f"{out}/deltas", ["batch"])
+# -- results derived by day ------------------------------------------------------
 
 
-def _deltas(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out}/deltas")
-    except AnalysisException:
-        return None
+def _near(days: set[str], *offsets: int) -> set[str]:
+    """All days that lie one of ``offsets`` days after one of ``days``."""
+    return {(date.fromisoformat(day) + timedelta(offset)).isoformat() for day in days for offset in offsets}
 
 
 def daily_trip_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current typed-trip count per start date: the sum of all batch deltas."""
-    deltas = _deltas(spark, out)
-    if deltas is None:
-        return spark.createDataFrame([], "trip_date date, trip_count bigint")
-    counts = deltas.groupBy("trip_date").agg(F.sum("delta").cast("bigint").alias("trip_count"))
-    return counts.filter(F.col("trip_count") != 0).orderBy("trip_date")
+    """Current typed-trip count per start date."""
+    return DayPages(spark, f"{out}/daily_trips", DAILY_COUNTS_DDL).read().orderBy("trip_date")
 
 
 def station_daily_flow(spark: SparkSession, out: str) -> DataFrame:
-    """Current station daily flows: the sum of all batch deltas per key."""
-    deltas = _deltas(spark, out)
-    if deltas is None:
-        return spark.createDataFrame(
-            [], "station_id string, trip_date date, departures bigint, arrivals bigint, net_flow bigint"
-        )
-    sums = deltas.groupBy("station_id", "trip_date").agg(
-        F.sum("departures").cast("bigint").alias("departures"),
-        F.sum("arrivals").cast("bigint").alias("arrivals"),
-    )
-    return sums.filter((F.col("departures") != 0) | (F.col("arrivals") != 0)).withColumn(
-        "net_flow", F.col("arrivals") - F.col("departures")
-    )
+    """Current departures, arrivals and net flow per station and start date."""
+    return DayPages(spark, f"{out}/station_daily_flow", STATION_FLOW_DDL).read()
+
+
+def station_daily_swing(spark: SparkSession, out: str) -> DataFrame:
+    """Current range of the running dock balance per station and day."""
+    return DayPages(spark, f"{out}/station_daily_swing", STATION_SWING_DDL).read()
 
 
 def start_daily_count_stream(spark: SparkSession, landing: str, out: str, **kw) -> StreamingQuery:
     """Stream that keeps daily typed-trip counts current under ``out``."""
-    return start_trip_stream(
-        spark, landing, out, lambda ch, b: write_deltas(daily_count_deltas(ch), out, b), **kw
-    )
+    table = DayPages(spark, f"{out}/daily_trips", DAILY_COUNTS_DDL)
 
+    def count(store: TripStore, days: set[str], batch: int) -> None:
+        counts = ingest.daily_trips(store.trips.read(batch, days))
+        table.replace(counts.withColumn("day", F.col("trip_date").cast("string")), days, batch)
 
-def start_station_flow_stream(
-    spark: SparkSession, landing: str, out: str, mapping: DataFrame, **kw
-) -> StreamingQuery:
+    return start_trip_stream(spark, landing, out, count, **kw)
+
+
+def start_station_flow_stream(spark: SparkSession, landing: str, out: str, mapping: DataFrame, **kw) -> StreamingQuery:
     """Stream that keeps station daily flows current; ``mapping`` is static."""
-    return start_trip_stream(
-        spark, landing, out, lambda ch, b: write_deltas(station_flow_deltas(ch, mapping), out, b), **kw
-    )
+    table = DayPages(spark, f"{out}/station_daily_flow", STATION_FLOW_DDL)
+
+    def book(store: TripStore, days: set[str], batch: int) -> None:
+        flow = flows.station_daily_net_flow(trips.enriched_trips(store.trips.read(batch, days), mapping))
+        table.replace(flow.withColumn("day", F.col("trip_date").cast("string")), days, batch)
+
+    return start_trip_stream(spark, landing, out, book, **kw)
+
+
+def start_station_swing_stream(spark: SparkSession, landing: str, out: str, mapping: DataFrame, **kw) -> StreamingQuery:
+    """Stream that keeps station daily swings current; ``mapping`` is static.
+
+    Valid trips last less than two hours, so a trip has events on its start day and the next one.
+    """
+    table = DayPages(spark, f"{out}/station_daily_swing", STATION_SWING_DDL)
+
+    def balance(store: TripStore, days: set[str], batch: int) -> None:
+        changed = _near(days, 0, 1)
+        swing = flows.station_daily_swing(trips.enriched_trips(store.trips.read(batch, _near(changed, -1, 0)), mapping))
+        swing = swing.withColumn("day", F.col("event_date").cast("string")).where(F.col("day").isin(changed))
+        table.replace(swing, changed, batch)
+
+    return start_trip_stream(spark, landing, out, balance, **kw)
 
 
 # -- incremental batch runs ------------------------------------------------------
 
 
 def upsert_trip_records(spark: SparkSession, raw: DataFrame, table: str, until: str | None = None) -> DataFrame:
-    """Merge rows landed after the stored high-water mark into the table.
+    """Merge rows landed after the table's latest landing into the table.
 
-    Takes the rows of ``raw`` with ``landed_at`` above the mark (and at most
-    ``until``, a ``yyyy-MM-dd HH:mm:ss`` wall-clock time, when given),
-    applies them as the next epoch and moves the mark. A rerun with nothing
-    new changes nothing. Returns the current typed trips.
+    Takes the rows of ``raw`` that landed later than all merged ones (and at most at
+    ``until``, a ``yyyy-MM-dd HH:mm:ss`` wall-clock time, when given). A rerun with
+    nothing new changes nothing, and a run after a stop goes on where the last complete
+    one ended. Returns the current typed trips.
     """
-    store = TripVersionStore(spark, table)
-    mark = store.high_water_mark_table()
-    epoch = store.last_epoch()
-    rows = raw
+    store = TripStore(spark, table)
+    mark, rows = store.high_water_mark(), raw
     if mark is not None:
-        # The mark is read as wall-clock text so the comparison is a literal
-        # that reaches the Parquet scan (row-group skipping, partition pruning).
-        text = mark.select(F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        rows = rows.filter(F.col("landed_at") > F.lit(text).cast("timestamp_ntz"))
+        # A literal reaches the Parquet scan (row-group skipping, partition pruning).
+        rows = rows.filter(F.col("landed_at") > F.lit(mark.isoformat(" ")).cast("timestamp_ntz"))
     if until is not None:
         rows = rows.filter(F.col("landed_at") <= F.lit(until).cast("timestamp_ntz"))
-    rows = cut_lineage(rows)
     if not rows.isEmpty():
-        store.apply(rows, epoch + 1)
-        newest = rows.agg(F.max("landed_at").alias("landed_at")).withColumn("epoch", F.lit(epoch + 1).cast("bigint"))
-        store.set_high_water_mark(newest.checkpoint())
+        store.apply(rows, store.trips.last_epoch() + 1)
     return store.typed()
