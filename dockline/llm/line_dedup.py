@@ -19,6 +19,15 @@ MAX_COPY_SHARE = 0.5
 # 2**10 registers give a standard error of about 3 %; estimates within three of these are counted exactly.
 SKETCH_BITS = 10
 NEAR = 0.1
+# Tasks over which the carriers of one line are dealt when lines are looked up.
+SHARES = 64
+
+
+def _carriers(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose hash is one of ``wanted``, which are few and distinct."""
+    wanted = wanted.select("hash", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
+    dealt = lines.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)))
+    return dealt.join(wanted, ["hash", "share"]).drop("share")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -26,7 +35,7 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     spread = lines.groupBy("hash").agg(F.count("site").alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch")).where(F.col("n") >= min_sites)
     spread = spread.select("hash", F.hll_sketch_estimate("sketch").alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR) - 1).checkpoint()
     sure = F.col("sites") > min_sites * (1 + NEAR) + 1
-    near = lines.join(spread.where(~sure), "hash", "left_semi").distinct().groupBy("hash").agg(F.count("site").alias("sites"))
+    near = _carriers(lines, spread.where(~sure)).distinct().groupBy("hash").agg(F.count("site").alias("sites"))
     return spread.where(sure).select("hash").union(near.where(F.col("sites") >= min_sites).select("hash"))
 
 
@@ -41,7 +50,7 @@ def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     each = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(site).cast("string").alias("site"), F.posexplode(trimmed).alias("at", "line"))
     lines = each.where("line <> ''").select("key", "digest", "site", "at", F.xxhash64("line").alias("hash"), F.length("line").alias("size")).checkpoint()
     common = widespread_lines(lines.select("hash", "site"), min_sites)
-    held = lines.join(common, "hash").groupBy(F.col("key").alias("owner"), F.col("digest").alias("owner_digest"))
+    held = _carriers(lines, common).groupBy(F.col("key").alias("owner"), F.col("digest").alias("owner_digest"))
     held = held.agg(F.collect_set("at").alias("common_lines"), F.sum("size").alias("common_size"))
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     same = F.col("key").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("owner_digest"))
