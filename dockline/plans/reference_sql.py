@@ -941,4 +941,5 @@ STATEMENTS = {
     "stream_trip_records": with_layers(INGEST_TRIP_RECORDS),
     "stream_daily_trip_counts": with_layers(DAILY_TRIPS),
     "stream_station_daily_flow": with_layers(STATION_DAILY_NET_FLOW),
+    "stream_station_daily_swing": with_layers(STATION_DAILY_SWING),
 }
