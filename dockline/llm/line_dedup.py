@@ -51,7 +51,9 @@ def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     lines = each.where("line <> ''").select("key", "digest", "site", "at", F.xxhash64("line").alias("hash"), F.length("line").alias("size")).checkpoint()
     common = widespread_lines(lines.select("hash", "site"), min_sites)
     held = _carriers(lines, common).groupBy(F.col("key").alias("owner"), F.col("digest").alias("owner_digest"))
-    held = held.agg(F.collect_set("at").alias("common_lines"), F.sum("size").alias("common_size"))
+    # Repeated rows hold the same places, which count once.
+    held = held.agg(F.collect_set(F.struct("at", "size")).alias("common"))
+    held = held.withColumn("common_lines", F.col("common.at")).withColumn("common_size", F.aggregate("common.size", F.lit(0), lambda a, b: a + b))
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     same = F.col("key").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("owner_digest"))
     body = F.col("row").getField(text)

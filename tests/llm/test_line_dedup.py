@@ -35,6 +35,14 @@ def test_matches_exact_counts(spark):
     assert sorted(map(str, got.collect())) == sorted(str(r) for r in spark.createDataFrame([(k, expected(t), s, h) for k, t, s, h in docs], frame.schema).collect())
 
 
+def test_repeated_rows_lose_their_boilerplate(spark):
+    shared = "accept all cookies now"
+    docs = [(i, f"{shared}\n{i} is a text of its own that is over twice as long as that", f"site{i}") for i in range(8)]
+    docs += 2 * docs[:1] + 3 * [(None, docs[1][1], "site1")]
+    got = ld.remove_widespread_lines(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in got) == sorted(t.split("\n")[1] for _, t, _ in docs)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string, source string")
     assert ld.remove_widespread_lines(frame).collect() == []
