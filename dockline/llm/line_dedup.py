@@ -2,8 +2,9 @@
 
 How many sites carry a line is estimated by one HyperLogLog sketch for each line, merged
 by aggregation. Only lines whose estimate is near the threshold are counted exactly. A
-document that consists mostly of such lines is a copy of another document rather than a
-carrier of boilerplate; it stays whole for document-level deduplication to judge.
+document that consists mostly of such lines is either boilerplate or a copy of another
+document. Copies, which are looked for among such documents, stay whole for
+document-level deduplication to judge.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.llm.jaccard_join import near_duplicate_groups
 from dockline.plans.pipeline import shared_storage
 
 MIN_SITES = 6
-# Share of a document's characters above which its widespread lines are taken for a copy.
+# Share of a document's characters above which its widespread lines stay if it is a copy.
 MAX_COPY_SHARE = 0.5
+# The same share above which a document may be the other one of such a copy, which has a little less of them.
+MIN_OTHER_SHARE = 0.25
+# Copies share so many per cent of their runs of so many words.
+COPY_PERCENT = 80
+COPY_WORDS = 5
 # 2**10 registers give a standard error of about 3 %; estimates within three of these are counted exactly.
 SKETCH_BITS = 10
 NEAR = 0.1
@@ -39,27 +46,44 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(sure).select("hash").union(near.where(F.col("sites") >= min_sites).select("hash"))
 
 
+def _copied_texts(texts: DataFrame, likely: DataFrame) -> DataFrame:
+    """The digests of texts that two documents hold, or that are much like another text.
+
+    ``texts`` has rows (digest, text), ``likely`` a row (digest) for each document to compare.
+    """
+    held = likely.groupBy("digest").agg(F.count("*").alias("docs")).checkpoint()
+    bodies = texts.join(held.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]).checkpoint()
+    groups = near_duplicate_groups(bodies, "digest", "text", COPY_WORDS, COPY_PERCENT)
+    near = groups.where("component_id <> digest").select(F.explode(F.array("digest", "component_id")).alias("digest"))
+    return held.where("docs > 1").select("digest").union(near).distinct()
+
+
 def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites carry; all other columns stay.
 
     Lines are compared without white space at their ends; blank lines stay. A document of
-    which such lines make up more than ``MAX_COPY_SHARE`` of the characters keeps them.
+    which such lines make up more than ``MAX_COPY_SHARE`` of the characters keeps them if
+    it is a copy of a document with another key, or nearly one.
     Null and empty texts stay as they are. Rows with equal keys are judged by their own texts.
     """
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
-    each = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(site).cast("string").alias("site"), F.posexplode(trimmed).alias("at", "line"))
-    lines = each.where("line <> ''").select("key", "digest", "site", "at", F.xxhash64("line").alias("hash"), F.length("line").alias("size")).checkpoint()
+    each = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.length(text).alias("length"), F.col(site).cast("string").alias("site"), F.posexplode(trimmed).alias("at", "line"))
+    lines = each.where("line <> ''").select("key", "digest", "length", "site", "at", F.xxhash64("line").alias("hash"), F.length("line").alias("size")).checkpoint()
     common = widespread_lines(lines.select("hash", "site"), min_sites)
-    held = _carriers(lines, common).groupBy(F.col("key").alias("owner"), F.col("digest").alias("owner_digest"))
+    held = _carriers(lines, common).groupBy(F.col("key").alias("owner"), "digest", "length")
     # Repeated rows hold the same places, which count once.
     held = held.agg(F.collect_set(F.struct("at", "size")).alias("common"))
-    held = held.withColumn("common_lines", F.col("common.at")).withColumn("common_size", F.aggregate("common.size", F.lit(0), lambda a, b: a + b))
+    share = F.aggregate("common.size", F.lit(0), lambda a, b: a + b) / F.col("length")
+    held = held.select("owner", "digest", F.col("common.at").alias("common_lines"), share.alias("share")).checkpoint()
+    copied = _copied_texts(docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text")), held.where(F.col("share") > MIN_OTHER_SHARE).select("digest"))
+    copied = copied.select(F.col("digest").alias("copied"))
+    cut = held.join(copied, (F.col("digest") == F.col("copied")) & (F.col("share") > MAX_COPY_SHARE), "left_anti").withColumnRenamed("digest", "owner_digest")
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     same = F.col("key").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("owner_digest"))
     body = F.col("row").getField(text)
     kept = F.array_join(F.filter(F.split(body, "\n"), lambda line, at: ~F.array_contains("common_lines", at)), "\n")
-    changed = F.when(F.col("common_size") <= MAX_COPY_SHARE * F.length(body), kept).otherwise(body)
-    return texts.join(held, same, "left").select(F.col("row").withField(text, changed).alias("row")).select("row.*")
+    changed = F.when(F.col("common_lines").isNotNull(), kept).otherwise(body)
+    return texts.join(cut, same, "left").select(F.col("row").withField(text, changed).alias("row")).select("row.*")
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,18 @@ def test_repeated_rows_lose_their_boilerplate(spark):
     assert sorted(r.text for r in got) == sorted(t.split("\n")[1] for _, t, _ in docs)
 
 
+def test_only_copies_keep_widespread_lines(spark):
+    menu = [f"menu entry {k} of a template that many sites use" for k in range(6)]
+    article = [f"sentence {k} of an article about {k * k} things that was sent to all papers" for k in range(12)]
+    # Pages that are mostly template, with different remainders, and one that is nothing else.
+    docs = [(i, "\n".join([*menu[: i % 6], *menu[i % 6 + 1 :], " ".join(f"w{i}x{k}" for k in range(15))]), f"site{i}") for i in range(8)] + [(8, "\n".join(menu[1:3]), "site8")]
+    docs += [(20 + i, "\n".join([*article, f"printed in town {i}"][: 12 + i % 2]), f"paper{i}") for i in range(8)]
+    docs += 2 * [docs[8]]
+    got = ld.remove_widespread_lines(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    want = [(i, t if i >= 20 else "" if i == 8 else t.split("\n")[-1]) for i, t, _ in docs]
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(want)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string, source string")
     assert ld.remove_widespread_lines(frame).collect() == []
