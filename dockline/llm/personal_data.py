@@ -1,8 +1,8 @@
 """Find personal data in texts: by its form, and by the words around it.
 
 Email addresses, IP addresses, card and phone numbers are known by their form. They
-seed a search for other identifiers: the words before and after an identifier make a
-lexical pattern, patterns and the strings that they surround form a graph, and both
+seed a search for other identifiers: the word before an identifier, the word after it, and
+both together each make a lexical pattern, patterns and the strings that they surround form a graph, and both
 sides are scored in turn. A pattern is as good as the strings it surrounds, a string as
 its best pattern. Strings with digits around which only good patterns stand are added.
 """
@@ -75,23 +75,33 @@ def known_forms(text: Column) -> Column:
 
 
 def _around(text: Column, span: Column) -> Column:
-    """The word before and the word after a span, digits as 0, as one pattern."""
+    """The word before and the word after a span, digits as 0."""
     before = F.substring(text, F.greatest(span.start - CONTEXT, F.lit(0)) + 1, F.least(span.start, F.lit(CONTEXT)))
     after = F.substring(text, span.end + 1, F.lit(CONTEXT))
-    words = F.concat_ws(" _ ", F.regexp_extract(before, r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*\z", 1), F.regexp_extract(after, r"\A[\x20\x09-\x0D]*([^\x20\x09-\x0D]*)", 1))
-    return F.lower(F.regexp_replace(words, "[0-9]+", "0"))
+    words = F.regexp_extract(before, r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*\z", 1), F.regexp_extract(after, r"\A[\x20\x09-\x0D]*([^\x20\x09-\x0D]*)", 1)
+    return F.struct(*(F.lower(F.regexp_replace(word, "[0-9]+", "0")).alias(name) for word, name in zip(words, ("before", "after"))))
+
+
+def _patterns(around: Column) -> Column:
+    """The patterns that a pair of words makes: both, and each that is not empty alone, marked by a line break."""
+    alone = F.filter(F.array(F.concat(around.before, F.lit("\n")), F.concat(F.lit("\n"), around.after)), lambda p: p != "\n")
+    return F.concat(F.array(F.concat_ws(" _ ", around.before, around.after)), alone)
 
 
 def scored_identifiers(instances: DataFrame) -> DataFrame:
     """Rows (hit): strings that confident patterns surround.
 
-    ``instances`` has a row (hit, pattern, seed) for each place of a possible identifier.
+    ``instances`` has a row (hit, pattern, seed) for each pattern at each place of a possible identifier.
+    A single word stands before all kinds of strings, so it counts only once it is confident;
+    otherwise it would confirm itself through the strings that it has raised.
     """
     edges = instances.groupBy("pattern", "hit").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     edges = edges.withColumn("score", F.col("seed")).checkpoint()
     for _ in range(ROUNDS):
         patterns = edges.groupBy("pattern").agg(F.sum("score").alias("good"), F.count("*").alias("n"))
-        confidence = F.when(F.col("n") >= MIN_INSTANCES, F.col("good") / F.col("n")).otherwise(0.0)
+        share = F.col("good") / F.col("n")
+        counts = (F.col("n") >= MIN_INSTANCES) & (~F.contains("pattern", F.lit("\n")) | (share >= MIN_CONFIDENCE))
+        confidence = F.when(counts, share).otherwise(0.0)
         rated = edges.drop("score").join(patterns.select("pattern", confidence.alias("confidence")), "pattern")
         best = rated.groupBy("hit").agg(F.greatest(F.max("seed"), F.max("confidence")).alias("score"))
         edges = rated.select("pattern", "hit", "seed").join(best, "hit").checkpoint()
@@ -109,14 +119,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select("key", F.xxhash64("text").alias("digest"), body.alias("text"), known_forms(body).alias("known"))
     loose = F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), _OTHER)).otherwise(F.array().cast(_SPAN))
     apart = F.filter(loose, lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)))
-    place = lambda s, seed: F.struct(s.start.alias("start"), s.end.alias("end"), s.hit.alias("hit"), _around(F.col("text"), s).alias("pattern"), F.lit(seed).alias("seed"))
+    place = lambda s, seed: F.struct(s.start.alias("start"), s.end.alias("end"), s.hit.alias("hit"), _around(F.col("text"), s).alias("around"), F.lit(seed).alias("seed"))
     instances = F.concat(F.transform("known", lambda s: place(s, True)), F.transform(apart, lambda s: place(s, False)))
     bare = F.transform("known", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
     # From here on the texts themselves are not needed.
     rows = rows.select("key", "digest", bare.alias("known"), instances.alias("instances")).checkpoint()
 
     places = rows.where(F.size("instances") > 0).select("key", "digest", F.explode("instances").alias("i")).select("key", "digest", "i.*")
-    added = places.where(~F.col("seed")).join(scored_identifiers(places), "hit").distinct()
+    added = places.where(~F.col("seed")).join(scored_identifiers(places.select("hit", "seed", F.explode(_patterns(F.col("around"))).alias("pattern"))), "hit").distinct()
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     added = added.groupBy(F.col("key").alias("owner"), F.col("digest").alias("owner_digest")).agg(F.transform(spans, lambda s: F.struct(F.lit("context").alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("added"))
     same = F.col("key").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("owner_digest"))

@@ -55,5 +55,16 @@ def test_context_finds_new_identifiers(spark):
     assert got[50] == [[("context", 20, 34)]] * 2 and got[51] == [[]] and len(got[3][0]) == 1
 
 
+def test_one_fixed_word_is_enough(spark):
+    rows = [(i, f"x{i % 7} tel: +1 555 010 {1000 + i} word{'abcdefgh'[i % 8] * (i // 8 + 1)} end") for i in range(40)]
+    rows += [(50, "x tel: 555-0100 anything end"), (51, "x tel: 555-0177 else end")]
+    # Half of what follows this word is no identifier.
+    rows += [(100 + i, f"y from +1 555 020 {1000 + i} {'ijklmnop'[i % 8] * (i // 8 + 1)} end") for i in range(24)]
+    rows += [(200 + i, f"y from 19{i + 10} {'qrstuvwx'[i % 8] * (i // 8 + 1)} end") for i in range(16)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pd.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[50] == [("context", 7, 15)] == got[51]
+    assert not any(got[200 + i] for i in range(16))
+
+
 def test_empty_table(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
