@@ -3,7 +3,8 @@
 A host's share of bad pages is estimated from judged pages. Hosts with few of them lean
 on their registered domain, domains on their suffix, and suffixes on all pages: each
 level is the beta prior of the next, and its strength is estimated from how much
-the groups of that level differ. A page is blocked when even the lower bound of its host's
+the groups of that level differ. A host without judged pages gets what the nearest
+level with some predicts for a new host, which is less certain. A page is blocked when even the lower bound of its host's
 bad share is high.
 """
 
@@ -51,20 +52,24 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad") -> DataFrame:
-    """Rows (host, share, doubt) for each judged host: the posterior mean of its share of bad pages and its standard deviation.
+def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad", others: DataFrame | None = None) -> DataFrame:
+    """Rows (host, share, doubt) for each host: the mean of its expected share of bad pages and the standard deviation.
 
     ``judged`` has a row for each judged page with its host and whether it is bad. Rows
-    with a null in either do not count. The registered domain is taken to be a host's last two
+    with a null in either do not count. ``others`` has rows (host) of further hosts to rate;
+    null and empty ones are left out. The registered domain is taken to be a host's last two
     labels and the suffix its last one.
     """
     pages = judged.where(F.col(host).isNotNull() & F.col(bad).isNotNull())
+    wider = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
     level = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col(bad).cast("double")).alias("k"))
-    level = level.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)).checkpoint()
+    level = level.withColumns(wider).checkpoint()
     n, k = level.agg(F.sum("n"), F.sum("k")).first()
     # One more good and bad page each, so that no share is 0 or 1.
-    above = level.select("suffix").distinct().select(F.lit("").alias("top"), "suffix").select("top").distinct().withColumn("mean", F.lit(((k or 0) + 1) / ((n or 0) + 2)))
-    parent = "top"
+    total = (n or 0) + 2
+    overall = ((k or 0) + 1) / total
+    above = level.select("suffix").distinct().select(F.lit("").alias("top"), "suffix").select("top").distinct().withColumn("mean", F.lit(overall))
+    parent, rated, strengths = "top", {}, []
     for name in ("suffix", "domain", "host"):
         groups = level.withColumn("top", F.lit("")).groupBy(name, parent).agg(F.sum("n").alias("n"), F.sum("k").alias("k")).join(above, parent).checkpoint()
         spread = F.col("n") * F.pow(F.col("k") / F.col("n") - F.col("mean"), 2) / (F.col("mean") * (1 - F.col("mean")))
@@ -73,21 +78,44 @@ def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad") ->
         alike = min(max((seen or 0) / pairs if pairs else 0.1, 0.001), 0.9)
         strength = 1 / alike - 1
         mean = (F.col("k") + strength * F.col("mean")) / (F.col("n") + strength)
-        above = groups.select(F.col(name), mean.alias("mean"), (F.col("n") + strength).alias("weight"))
+        above = rated[name] = groups.select(F.col(name), mean.alias("mean"), (F.col("n") + strength).alias("weight"))
+        strengths.append(strength)
         parent = name
-    return above.select("host", F.col("mean").alias("share"), F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("doubt"))
+    known = above.select("host", F.col("mean").alias("share"), F.sqrt(_variance(F.col("mean"), F.col("weight"))).alias("doubt"))
+    if others is None:
+        return known
+
+    def predicted(mean: Column, weight: Column, below: Sequence[float]) -> Column:
+        """Share and doubt of a new host, from the nearest judged level and the priors' strengths below it."""
+        variance = _variance(mean, weight)
+        for strength in below:
+            variance = (mean * (1 - mean) + strength * variance) / (strength + 1)
+        return F.struct(mean.alias("share"), F.sqrt(variance).alias("doubt"))
+
+    new = others.where("host <> ''").select("host").distinct().join(level.select("host"), "host", "left_anti").withColumns(wider)
+    by_domain, by_suffix = (rated[x].select(x, predicted(F.col("mean"), F.col("weight"), strengths[at:]).alias(f"by_{x}")) for x, at in (("domain", 2), ("suffix", 1)))
+    new = new.join(by_domain, "domain", "left").join(F.broadcast(by_suffix), "suffix", "left")
+    best = F.coalesce("by_domain", "by_suffix", predicted(F.lit(overall), F.lit(total), strengths))
+    return known.union(new.select("host", best.alias("best")).select("host", "best.share", "best.doubt"))
+
+
+def _variance(mean: Column, weight: Column) -> Column:
+    """Variance of a share with a beta distribution that counts as ``weight`` pages."""
+    return mean * (1 - mean) / (weight + 1)
 
 
 def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Each page's ``key``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``judged`` has rows (host, bad). Without a rule that fits, a page is blocked if its host's
-    share of bad pages is over ``MAX_BAD_SHARE`` by ``CAUTION`` standard deviations, and allowed
-    otherwise, also if its url is null or its host has no judged page.
+    expected share of bad pages is over ``MAX_BAD_SHARE`` by ``CAUTION`` standard deviations, and
+    allowed otherwise. Hosts without judged pages are rated by their domain, else their suffix,
+    else all pages.
     """
     parts = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = host_reputation(judged).where(F.col("share") - CAUTION * F.col("doubt") > MAX_BAD_SHARE).select("host", F.lit("block").alias("reputation"))
+    rated = host_reputation(judged, others=parts.select("host"))
+    blocked = rated.where(F.col("share") - CAUTION * F.col("doubt") > MAX_BAD_SHARE).select("host", F.lit("block").alias("reputation"))
     verdict = F.coalesce(*(F.when(F.col("rule") == rule, said) for rule, said in rules), "reputation", F.lit("allow"))
     return parts.join(blocked, "host", "left").select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"))
 

@@ -40,3 +40,14 @@ def test_reputation_shrinks_to_the_domain(spark):
     assert got["new.good.org"].share < got["new.spam.org"].share and got["new.spam.org"].doubt > got["bad.spam.org"].doubt
     pages = spark.createDataFrame([(1, "http://bad.spam.org/"), (2, "http://new.good.org/"), (3, "http://other.org/")], "page_id long, url string")
     assert {r.page_id: r.verdict for r in uf.judge_urls(pages, judged).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_new_hosts_are_judged_by_their_domain(spark):
+    rows = [(f"h{k}.spam.org", i > 0) for k in range(12) for i in range(30)] + [(f"h{k}.good.org", i == 0) for k in range(12) for i in range(30)]
+    rows += [(f"h{k}.d{d}.bad", i > 0) for k in range(3) for d in range(12) for i in range(20)]
+    judged = spark.createDataFrame(rows, "host string, bad boolean")
+    urls = {"new.spam.org": "block", "new.good.org": "allow", "new.org": "allow", "new.bad": "block", "new.else": "allow", "": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{u}/") for i, u in enumerate(urls)], "page_id long, url string")
+    assert {r.host: r.verdict for r in uf.judge_urls(pages, judged).collect()} == urls
+    got = {r.host: r for r in uf.host_reputation(judged, others=spark.createDataFrame([(u,) for u in urls], "host string")).collect()}
+    assert "" not in got and got["new.spam.org"].share > 0.9 and got["h1.spam.org"].doubt < got["new.spam.org"].doubt < got["new.org"].doubt
