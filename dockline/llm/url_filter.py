@@ -25,6 +25,12 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
+# Suffixes of more than one label under which owners register domains.
+SUFFIXES = (
+    *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "org.nz", "co.za"),
+    *("ac.jp", "co.jp", "ne.jp", "or.jp", "co.kr", "co.in", "com.cn", "com.hk", "com.sg", "com.tw"),
+    *("com.ar", "com.br", "org.br", "com.mx", "com.tr", "com.ua", "co.il", "co.id", "com.my", "com.pl"),
+)
 MAX_BAD_SHARE = 0.5
 # Standard deviations between a host's estimate and its bound.
 CAUTION = 1.64
@@ -52,16 +58,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad", others: DataFrame | None = None) -> DataFrame:
+def _ending(host: Column, more: int, suffixes: Sequence[str]) -> Column:
+    """A host's suffix with so many more labels before it: the longest of ``suffixes`` that fits, else the last label."""
+    found = F.substring_index(host, ".", -1 - more)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = F.substring_index(host, ".", -labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        found = F.when(fits, F.substring_index(host, ".", -labels - more)).otherwise(found)
+    return found
+
+
+def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad", others: DataFrame | None = None, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Rows (host, share, doubt) for each host: the mean of its expected share of bad pages and the standard deviation.
 
     ``judged`` has a row for each judged page with its host and whether it is bad. Rows
     with a null in either do not count. ``others`` has rows (host) of further hosts to rate;
-    null and empty ones are left out. The registered domain is taken to be a host's last two
-    labels and the suffix its last one.
+    null and empty ones are left out. The suffix is the longest of ``suffixes`` that
+    ends a host, else its last label, and the registered domain has one label more.
     """
     pages = judged.where(F.col(host).isNotNull() & F.col(bad).isNotNull())
-    wider = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+    wider = {name: _ending(F.col("host"), more, suffixes) for name, more in (("domain", 1), ("suffix", 0))}
     level = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col(bad).cast("double")).alias("k"))
     level = level.withColumns(wider).checkpoint()
     n, k = level.agg(F.sum("n"), F.sum("k")).first()
@@ -104,7 +119,7 @@ def _variance(mean: Column, weight: Column) -> Column:
     return mean * (1 - mean) / (weight + 1)
 
 
-def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: str = "url", rules: Sequence[tuple[str, str]] = RULES, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Each page's ``key``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``judged`` has rows (host, bad). Without a rule that fits, a page is blocked if its host's
@@ -114,7 +129,7 @@ def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: s
     """
     parts = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    rated = host_reputation(judged, others=parts.select("host"))
+    rated = host_reputation(judged, others=parts.select("host"), suffixes=suffixes)
     blocked = rated.where(F.col("share") - CAUTION * F.col("doubt") > MAX_BAD_SHARE).select("host", F.lit("block").alias("reputation"))
     verdict = F.coalesce(*(F.when(F.col("rule") == rule, said) for rule, said in rules), "reputation", F.lit("allow"))
     return parts.join(blocked, "host", "left").select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"))

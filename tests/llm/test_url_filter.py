@@ -51,3 +51,12 @@ def test_new_hosts_are_judged_by_their_domain(spark):
     assert {r.host: r.verdict for r in uf.judge_urls(pages, judged).collect()} == urls
     got = {r.host: r for r in uf.host_reputation(judged, others=spark.createDataFrame([(u,) for u in urls], "host string")).collect()}
     assert "" not in got and got["new.spam.org"].share > 0.9 and got["h1.spam.org"].doubt < got["new.spam.org"].doubt < got["new.org"].doubt
+
+
+def test_owners_under_a_shared_suffix_are_apart(spark):
+    rows = [(f"h{k}.{name}.co.uk", (i > 0) == (name < "n")) for name in ("bad", "ill", "new", "old") for k in range(8) for i in range(30)]
+    judged = spark.createDataFrame(rows, "host string, bad boolean")
+    pages = spark.createDataFrame([(1, "http://x.bad.co.uk/"), (2, "http://x.new.co.uk/")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in uf.judge_urls(pages, judged).collect()} == {1: "block", 2: "allow"}
+    pooled = uf.judge_urls(pages, judged, suffixes=()).collect()
+    assert {r.verdict for r in pooled} == {"allow"}
