@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from dockline.llm.packed import Texts, runs, word_runs
 
 SEED_WORDS = 5
-# Aligned score by the item's words, with +1 for an equal word and -1 for any other; a fifth of the words changed gives 0.6.
-MIN_SCORE = 0.6
+# Aligned score by the item's words, with +1 for an equal word and -1 for any other. A quarter of the words changed
+# gives 0.5 on average; a quoted third of an item, or other text that shares a run with it, stays below 0.4.
+MIN_SCORE = 0.4
+# In a short item one shared run is a large part. Its score has to be that of so many more words, or this high.
+MORE_WORDS = 2
+SHORT_SCORE = 0.6
 # Bytes of items that one pass sends to each task, about.
 PART_BYTES = 8 << 20
 
@@ -86,7 +90,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     Words are split at ASCII white space with A-Z in lower case. The score is the best
     local alignment's, divided by the item's number of words; pairs below ``min_score``
-    are left out. Items with fewer than ``SEED_WORDS`` words, null and empty texts never
+    are left out, as are those of items under 18 words that hardly share more than one run. Items with fewer than ``SEED_WORDS`` words, null and empty texts never
     match. Documents or items that share a key with others give a row for each.
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text).cast("long"))).first()[0] or 0
@@ -140,7 +144,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
                     pairs, inverse = np.unique(np.stack([doc, which]), axis=1, return_inverse=True)
                     best = np.zeros(pairs.shape[1])
                     np.maximum.at(best, inverse, score)
-                    good = best >= min_score
+                    good = best >= np.maximum(min_score, np.minimum((SEED_WORDS + MORE_WORDS) / rare.sizes[pairs[1].astype(np.int64)], SHORT_SCORE))
                     doc, which = pairs[0][good].astype(np.int64), pairs[1][good].astype(np.int64)
                     yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(doc + base)), rare.names.take(pa.array(which)), pa.array(best[good])], ["key", "item", "score"])
 

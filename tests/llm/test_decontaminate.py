@@ -46,6 +46,24 @@ def test_finds_edited_copies_only(spark, monkeypatch):
     assert kept == {r.doc_id for r in docs.collect()} - {d for d, _ in want}
 
 
+def test_finds_most_copies_with_a_quarter_of_the_words_changed(spark):
+    rng = random.Random(5)
+    text = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 6))) for _ in range(n)]
+    items = [text(rng.randint(15, 60)) for _ in range(100)] + [text(10) for _ in range(20)]
+    docs, least = [], {15: 0.95, 20: 0.9, 25: 0.75}
+    for i, item in enumerate(items[:100]):
+        for percent in least:
+            edited = [text(1)[0] if rng.random() * 100 < percent else word for word in item]
+            docs.append((percent, i, " ".join(text(40) + edited + text(40))))
+    # Other texts that share a run of words with an item.
+    docs += [(0, i, " ".join(text(40) + item[4:9] + text(40))) for i, item in enumerate(items)]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = dc.contaminated(spark.createDataFrame([(k, t) for k, (_, _, t) in enumerate(docs)], "doc_id long, text string"), bench).collect()
+    assert all(docs[r.doc_id][1] == r.item_id for r in found)
+    share = {percent: sum(docs[r.doc_id][0] == percent for r in found) / 100 for percent in (0, *least)}
+    assert share[0] == 0 and all(share[percent] >= want for percent, want in least.items()), share
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert dc.contaminated(docs, bench.limit(0)).collect() == [] == dc.contaminated(docs.limit(0), bench).collect()
