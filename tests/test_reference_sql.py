@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, duckdb_over
 # Jobs whose result is compared in order, not only as a multiset.
 ORDERED = {"build_daily_trips"}
 # Jobs run outside the library entry points (streams need landing files).
-ELSEWHERE = {"stream_trip_records", "stream_daily_trip_counts", "stream_station_daily_flow"}
+ELSEWHERE = {"stream_trip_records", "stream_daily_trip_counts", "stream_station_daily_flow", "stream_station_daily_swing"}
 JOBS = sorted(name for name in STATEMENTS if name not in ELSEWHERE)
 
 
