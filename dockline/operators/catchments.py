@@ -1,0 +1,63 @@
+"""Catchments: groups of stations that mostly exchange bikes among themselves.
+
+The grouping maximizes modularity, the share of trips inside groups beyond what the
+stations' volumes alone would bring. Every station begins alone. In each round all groups look for the
+neighbour whose union raises modularity most, and pairs that choose each other unite,
+many at once. Between two rounds of unions, stations move to the neighbouring catchment that suits them
+better. All rounds are joins and grouped sums over the route network, whose size is
+bounded by its stations.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockline.sources.sinks import cut_lineage
+
+# A union has to raise modularity by more than this.
+MIN_GAIN = 1e-10
+
+
+def station_links(routes: DataFrame) -> DataFrame:
+    """Rows (a, b, trips) for both directions of each pair of different stations: trips between them either way."""
+    ridden = routes.where("start_station_id <> end_station_id")
+    ends = F.array(F.struct(F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b")), F.struct(F.col("end_station_id").alias("a"), F.col("start_station_id").alias("b")))
+    return ridden.select(F.inline(ends), "trip_count").groupBy("a", "b").agg(F.sum("trip_count").cast("double").alias("trips"))
+
+
+def _united(links: DataFrame, groups: DataFrame, total: float) -> DataFrame | None:
+    """Unite pairs of groups that are each other's best partner; None when no union helps.
+
+    ``groups`` has rows (station_id, group).
+    """
+    a, b = (groups.select(F.col("station_id").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
+    between = links.join(a, "a").join(b, "b").groupBy("group_a", "group_b").agg(F.sum("trips").alias("trips"))
+    ends = between.groupBy("group_a").agg(F.sum("trips").alias("ends"))
+    pairs = between.where("group_a <> group_b").join(ends, "group_a").join(ends.select(F.col("group_a").alias("group_b"), F.col("ends").alias("other_ends")), "group_b")
+    gain = F.col("trips") / total - F.col("ends") * F.col("other_ends") / (2 * total * total)
+    first, second = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
+    # Equal gains go to the pair with the smallest ids, which both of its groups see alike.
+    choice = F.min(F.struct((-F.col("gain")).alias("loss"), first.alias("first"), second.alias("second")))
+    chosen = pairs.withColumn("gain", gain).where(F.col("gain") > MIN_GAIN).groupBy("group_a").agg(choice.alias("c"))
+    agreed = chosen.groupBy(F.col("c.first").alias("first"), F.col("c.second").alias("second")).count().where("count = 2")
+    agreed = agreed.select(F.col("second").alias("group"), F.col("first").alias("into")).checkpoint()
+    if agreed.isEmpty():
+        return None
+    return cut_lineage(groups.join(agreed, "group", "left").select("station_id", F.coalesce("into", "group").alias("group")))
+
+
+def station_catchments(routes: DataFrame) -> DataFrame:
+    """Each station's catchment, named by its smallest id, and the share of its trip ends that stay inside.
+
+    Round trips do not count. Stations with round trips alone have no row.
+    """
+    links = cut_lineage(station_links(routes))
+    total = (links.agg(F.sum("trips")).first()[0] or 0) / 2
+    groups = links.select(F.col("a").alias("station_id"), F.col("a").alias("group")).distinct().checkpoint()
+    while (united := _united(links, groups, total)) is not None:
+        groups = united
+    a, b = (groups.select(F.col("station_id").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
+    inside = links.join(a, "a").join(b, "b").groupBy(F.col("a").alias("station_id")).agg(F.sum(F.when(F.col("group_a") == F.col("group_b"), F.col("trips")).otherwise(0)).alias("kept"), F.sum("trips").alias("ends"))
+    named = groups.groupBy("group").agg(F.min("station_id").alias("catchment_id"))
+    return groups.join(named, "group").join(inside, "station_id").select("station_id", "catchment_id", (F.col("kept") / F.col("ends")).alias("inside_share"))

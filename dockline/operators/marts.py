@@ -181,8 +181,7 @@ def demand_by_time(facts: DataFrame) -> DataFrame:
 def routes(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Directed routes between resolved stations, busiest first.
 
-    Trips are reduced to one row per route before the two station lookups,
-    which broadcast the station-sized dimension after a size check.
+    Trips are reduced to one row per route before the two station lookups.
     """
     counted = (
         facts.filter(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
@@ -219,3 +218,27 @@ def routes(facts: DataFrame, dim: DataFrame) -> DataFrame:
         "avg_duration_minutes",
         "avg_distance_km",
     ).orderBy(F.desc("trip_count"), "start_station_id", "end_station_id")
+
+
+def demand_cube(facts: DataFrame, station_zone: DataFrame) -> DataFrame:
+    """Trips and median duration by network, zone and station, each by weekday and hour, with all subtotals.
+
+    A trip belongs to its start station; trips without one count for the network only. Medians
+    do not add up, so every level needs all durations. They are whole seconds below two
+    hours: trips are first counted by station, time and duration, and only these counts are grouped again.
+    """
+    keys = ("station_id", "day_of_week", "trip_hour", "trip_duration_minutes")
+    counts = facts.withColumnRenamed("start_station_id", "station_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+    placed = counts.join(station_zone.select("station_id", "borough"), "station_id", "left")
+    none, station, borough = F.lit(None).cast("string"), F.col("station_id"), F.col("borough")
+
+    def level(name: str, borough: Column, station: Column) -> Column:
+        return F.struct(F.lit(name).alias("place_level"), borough.alias("borough"), station.alias("station_id"))
+
+    network = level("network", none, none)
+    places = F.when(station.isNull(), F.array(network)).otherwise(F.array(network, level("zone", borough, none), level("station", borough, station)))
+    rows = placed.select(F.inline(places), "day_of_week", "trip_hour", "trip_duration_minutes", "trips")
+    place, times = ["place_level", "borough", "station_id"], [[], ["day_of_week"], ["trip_hour"], ["day_of_week", "trip_hour"]]
+    return rows.groupingSets([place + time for time in times], *place, "day_of_week", "trip_hour").agg(
+        F.sum("trips").alias("departures"), F.percentile("trip_duration_minutes", 0.5, F.col("trips")).alias("median_duration_minutes")
+    )

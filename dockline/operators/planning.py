@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockline.functions import MERGE_RADIUS_M, haversine
+from dockline.operators.asof import with_latest
 from dockline.operators.stations import MERGE_DISTANCE_M
 
 MOVES_DDL = "trip_date date, from_station_id string, to_station_id string, bikes bigint, distance_km double"
@@ -182,3 +183,30 @@ def observation_gaps(facts: DataFrame, daily_flow: DataFrame) -> DataFrame:
     return gaps.filter("gap_start <= gap_end").select(
         "station_id", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).cast("bigint").alias("days"), "kind"
     )
+
+
+def daily_strain(daily_flow: DataFrame, history: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per station and day: net flow against the docks that the station had when the day ended.
+
+    ``history`` has each station's versions with ``valid_from``, ``valid_to`` and ``capacity``. A day on
+    which the station was not listed, or before the first document, has no capacity in force.
+    """
+    ends = daily_flow.select("station_id", "trip_date", "net_flow", F.date_add("trip_date", 1).cast("timestamp_ntz").alias("day_end"))
+    versions = history.select("station_id", *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("valid_from", "valid_to")], "capacity")
+    # A version that ends before the day does left a gap behind it, or none followed.
+    versions = versions.select("station_id", "valid_from", F.coalesce("valid_to", F.lit("9999-12-31").cast("timestamp_ntz")).alias("valid_to"), "capacity")
+    dated = with_latest(ends, "day_end", versions, "valid_from", ["station_id"], strict=True)
+    docks, known = F.when(F.col("latest.valid_to") >= F.col("day_end"), F.col("latest.capacity")), F.col("capacity_in_force")
+    return (
+        dated.withColumn("capacity_in_force", docks)
+        .join(dim.select("station_id", F.col("capacity").alias("latest_capacity")), "station_id", "left")
+        .select(
+            "station_id",
+            "trip_date",
+            "net_flow",
+            "capacity_in_force",
+            "latest_capacity",
+            (F.col("net_flow") / known).alias("net_flow_per_dock"),
+            (F.abs("net_flow") > known).alias("over_capacity"),
+        )
+    )

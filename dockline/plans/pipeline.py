@@ -256,6 +256,10 @@ class StationPipeline:
     def demand_by_time(self) -> DataFrame:
         return self.materialize(marts.demand_by_time(self.facts), "demand_by_time")
 
+    @cached_property
+    def demand_cube(self) -> DataFrame:
+        return self.materialize(marts.demand_cube(self.facts, self.station_zone), "demand_cube")
+
     @cached_property
     def routes(self) -> DataFrame:
         out = self.materialize(marts.routes(self.facts, self.dim), "routes")

@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators import analyses, approx, checks, clusters, feed_history, flows, graph, ingest, landing, planning
+from dockline.operators import (
+    analyses,
+    approx,
+    catchments,
+    checks,
+    clusters,
+    feed_history,
+    flows,
+    graph,
+    ingest,
+    landing,
+    movement,
+    planning,
+    riders,
+)
 from dockline.plans.pipeline import StationPipeline, current_trips_path, forget_pipelines, pipeline
 from dockline.sources.readers import read_trip_exports
 from dockline.sources.sinks import register_views
@@ -474,6 +488,50 @@ def station_observation_gaps(spark: SparkSession, root: str) -> DataFrame:
     return planning.observation_gaps(p.facts, p.daily_flow)
 
 
+def station_daily_strain(spark: SparkSession, root: str) -> DataFrame:
+    """Each station-day's net flow against the docks in force on that day."""
+    p = pipeline(spark, root)
+    return planning.daily_strain(p.daily_flow, p.capacity_history, p.dim)
+
+
+def station_catchments(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of stations that mostly exchange bikes among themselves, as territories for crews."""
+    return catchments.station_catchments(pipeline(spark, root).routes)
+
+
+# -- movement over time ------------------------------------------------------------
+
+
+def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes being ridden at each minute across the whole network."""
+    return movement.trips_under_way(pipeline(spark, root).facts)
+
+
+def station_departure_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of departures at a station, with the arrivals that offset them."""
+    return movement.departure_surges(pipeline(spark, root).facts)
+
+
+def station_flow_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose daily net flow moved to a lasting new level."""
+    return movement.flow_shifts(pipeline(spark, root).daily_flow)
+
+
+def likely_station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which a station was probably empty or full."""
+    return movement.likely_outages(pipeline(spark, root).facts)
+
+
+def build_demand_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Demand by place and time with every subtotal, written as a table and replaced whole."""
+    return pipeline(spark, root).demand_cube
+
+
+def rider_type_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far casual riders differ from members, with 95 % ranges."""
+    return riders.rider_type_differences(pipeline(spark, root).facts)
+
+
 # -- landing, history and incremental jobs -----------------------------------------
 
 

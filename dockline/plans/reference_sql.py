@@ -867,6 +867,100 @@ STATION_NETWORK_COMPONENTS = """
 SELECT node AS station_id, min(other) AS component_id, count(*) AS component_size FROM reach GROUP BY node
 """
 
+STATION_DAILY_STRAIN = """
+SELECT f.station_id, f.trip_date, f.net_flow, h.capacity AS capacity_in_force, d.capacity AS latest_capacity,
+    f.net_flow / h.capacity AS net_flow_per_dock, abs(f.net_flow) > h.capacity AS over_capacity
+FROM daily_flow f
+LEFT JOIN dim d ON d.station_id = f.station_id
+LEFT JOIN capacity_versions h ON h.station_id = f.station_id
+    AND h.valid_from < f.trip_date + INTERVAL 1 DAY
+    AND (h.valid_to IS NULL OR h.valid_to >= f.trip_date + INTERVAL 1 DAY)
+"""
+TRIPS_UNDER_WAY = """
+SELECT minute, count(*) AS trips_under_way, count(*) FILTER (WHERE rideable_type = 'electric_bike') AS electric_under_way
+FROM (SELECT rideable_type, started_at, ended_at,
+          unnest(generate_series(date_trunc('minute', started_at), ended_at, INTERVAL 1 MINUTE)) AS minute
+      FROM facts)
+WHERE minute >= started_at AND minute < ended_at GROUP BY minute
+"""
+STATION_DEPARTURE_SURGES = """
+SELECT s.station_id, s.surge_start, s.surge_end, s.departures,
+    (SELECT count(*) FROM facts a WHERE a.end_station_id = s.station_id AND a.ended_at BETWEEN s.surge_start AND s.surge_end) AS arrivals
+FROM (SELECT station_id, min(started_at) AS surge_start, max(started_at) AS surge_end, count(*) AS departures
+      FROM (SELECT station_id, started_at, sum(fresh) OVER (PARTITION BY station_id ORDER BY started_at, ride_id) AS run
+            FROM (SELECT start_station_id AS station_id, started_at, ride_id,
+                      CASE WHEN started_at - lag(started_at) OVER (PARTITION BY start_station_id ORDER BY started_at, ride_id)
+                                <= INTERVAL 2 MINUTE THEN 0 ELSE 1 END AS fresh
+                  FROM facts WHERE start_station_id IS NOT NULL))
+      GROUP BY station_id, run HAVING count(*) >= 10) s
+"""
+STATION_FLOW_SHIFTS_LAYERS = """
+series AS (
+    SELECT d.station_id, d.day, coalesce(f.net_flow, 0) AS x, row_number() OVER (PARTITION BY d.station_id ORDER BY d.day) AS i
+    FROM (SELECT station_id, CAST(unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY)) AS DATE) AS day
+          FROM daily_flow GROUP BY station_id) d
+    LEFT JOIN daily_flow f ON f.station_id = d.station_id AND f.trip_date = d.day
+),
+rises AS (
+    -- What each day adds to U once it moves before the split: its pairs with later days, less those with earlier ones.
+    SELECT a.station_id, a.i, sum(CASE WHEN b.i > a.i THEN sign(b.x - a.x) ELSE -sign(a.x - b.x) END) AS u
+    FROM series a JOIN series b ON b.station_id = a.station_id AND b.i <> a.i GROUP BY ALL
+),
+splits AS (
+    SELECT station_id, i AS t, sum(u) OVER (PARTITION BY station_id ORDER BY i) AS u,
+        count(*) OVER (PARTITION BY station_id) AS n FROM rises
+),
+best AS (
+    SELECT *, 2 * exp(-6.0 * u * u / (CAST(n AS DOUBLE) ** 3 + n * n)) AS p FROM splits WHERE t < n
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY abs(u) DESC, t) = 1
+)
+"""
+STATION_FLOW_SHIFTS = """
+SELECT s.station_id, min(s.day) FILTER (WHERE s.i = b.t + 1) AS shift_date,
+    median(s.x) FILTER (WHERE s.i <= b.t) AS median_before, median(s.x) FILTER (WHERE s.i > b.t) AS median_after, any_value(b.p) AS p_value
+FROM series s JOIN best b ON b.station_id = s.station_id WHERE b.p <= 0.001 GROUP BY s.station_id
+"""
+LIKELY_STATION_OUTAGES_LAYERS = """
+hour_events AS (
+    SELECT start_station_id AS station_id, 'no_departures' AS kind, date_trunc('hour', started_at) AS h FROM facts
+    WHERE start_station_id IS NOT NULL
+    UNION ALL
+    SELECT end_station_id, 'no_arrivals', date_trunc('hour', ended_at) FROM facts WHERE end_station_id IS NOT NULL
+),
+weekdays AS (
+    SELECT dayofweek(day) AS dow, count(*) AS dates
+    FROM (SELECT unnest(generate_series(min(h)::DATE, max(h)::DATE, INTERVAL 1 DAY)) AS day FROM hour_events) GROUP BY ALL
+),
+usual AS (
+    SELECT station_id, kind, w.dow, hr, n / dates AS rate
+    FROM (SELECT station_id, kind, dayofweek(h) AS dow, hour(h) AS hr, count(*) AS n FROM hour_events GROUP BY ALL) e
+    JOIN weekdays w ON w.dow = e.dow
+),
+spells AS (
+    SELECT station_id, kind, lag(h) OVER (PARTITION BY station_id, kind ORDER BY h) + INTERVAL 1 HOUR AS begun, h AS ended
+    FROM (SELECT DISTINCT * FROM hour_events)
+)
+"""
+LIKELY_STATION_OUTAGES = """
+SELECT s.station_id, s.kind, s.begun AS spell_start, count(DISTINCT s.h) AS hours, sum(u.rate) AS missed_trips
+FROM (SELECT station_id, kind, begun, unnest(generate_series(begun, ended - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h
+      FROM spells WHERE begun < ended) s
+LEFT JOIN usual u ON u.station_id = s.station_id AND u.kind = s.kind AND u.dow = dayofweek(s.h) AND u.hr = hour(s.h)
+GROUP BY ALL HAVING sum(u.rate) >= 10
+"""
+BUILD_DEMAND_CUBE = """
+SELECT place_level, borough, station_id, day_of_week, trip_hour, count(*) AS departures, median(trip_duration_minutes) AS median_duration_minutes
+FROM (SELECT 'network' AS place_level, NULL AS borough, NULL AS station_id, day_of_week, trip_hour, trip_duration_minutes FROM facts
+      UNION ALL
+      SELECT 'zone', z.borough, NULL, day_of_week, trip_hour, trip_duration_minutes
+      FROM facts f LEFT JOIN station_zone z ON z.station_id = f.start_station_id WHERE f.start_station_id IS NOT NULL
+      UNION ALL
+      SELECT 'station', z.borough, f.start_station_id, day_of_week, trip_hour, trip_duration_minutes
+      FROM facts f LEFT JOIN station_zone z ON z.station_id = f.start_station_id WHERE f.start_station_id IS NOT NULL)
+GROUP BY GROUPING SETS ((place_level, borough, station_id), (place_level, borough, station_id, day_of_week),
+    (place_level, borough, station_id, trip_hour), (place_level, borough, station_id, day_of_week, trip_hour))
+"""
+
 # Reference statement of each job, keyed by job name. Feed history and the
 # change list read only the feed, so they carry their own WITH clause.
 STATEMENTS = {
@@ -931,6 +1025,12 @@ STATEMENTS = {
     "station_feed_reconciliation": with_layers(STATION_FEED_RECONCILIATION),
     "station_merge_candidates": with_layers(STATION_MERGE_CANDIDATES),
     "station_observation_gaps": with_layers(STATION_OBSERVATION_GAPS),
+    "station_daily_strain": with_layers(STATION_DAILY_STRAIN, f"capacity_versions AS (\n{STATION_CAPACITY_HISTORY.strip()}\n)"),
+    "trips_under_way": with_layers(TRIPS_UNDER_WAY),
+    "station_departure_surges": with_layers(STATION_DEPARTURE_SURGES),
+    "station_flow_shifts": with_layers(STATION_FLOW_SHIFTS, STATION_FLOW_SHIFTS_LAYERS),
+    "likely_station_outages": with_layers(LIKELY_STATION_OUTAGES, LIKELY_STATION_OUTAGES_LAYERS),
+    "build_demand_cube": with_layers(BUILD_DEMAND_CUBE),
     "heavy_hitter_routes": with_layers(HEAVY_HITTER_ROUTES),
     "station_network_components": with_layers(STATION_NETWORK_COMPONENTS, NETWORK_COMPONENTS_LAYERS),
     "trip_landing_quality": with_layers(TRIP_LANDING_QUALITY, TRIP_LANDING_QUALITY_LAYERS),
