@@ -164,14 +164,15 @@ def likely_outages(facts: DataFrame, min_missed: float = MISSED_TRIPS) -> DataFr
     dates = F.floor((window["last"] - weekday) / 7) - F.floor((window["first"] - 1 - weekday) / 7)
     week = usual.groupBy("station_id", "kind").agg(F.map_from_entries(F.collect_list(F.struct("slot", F.col("n") / dates))).alias("usual"))
     rates = F.transform(F.sequence(F.lit(0), F.lit(167)), lambda slot: F.coalesce(F.element_at("usual", slot.cast("bigint")), F.lit(0.0)))
-    week = week.select("station_id", "kind", rates.alias("rates"))
+    # Trips from the week's beginning up to each of its hours, and in the whole week.
+    sums = F.aggregate(rates, F.array(F.lit(0.0)), lambda seen, rate: F.concat(seen, F.array(F.element_at(seen, -1) + rate)))
+    week = week.select("station_id", "kind", sums.alias("upto"))
     by_hour = Window.partitionBy("station_id", "kind").orderBy("hour")
     spells = hours.select("station_id", "kind", (F.lag("hour").over(by_hour) + 1).alias("begin"), F.col("hour").alias("end")).where("begin < end")
     hours_of = F.col("end") - F.col("begin")
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    first, rest = F.pmod("begin", F.lit(168)).cast("int"), (hours_of % 168).cast("int")
-    # Two usual weeks in a row hold every part of a week, whatever hour it begins with.
-    missed = F.floor(hours_of / 168) * total(F.col("rates")) + total(F.slice(F.concat("rates", "rates"), first + 1, rest))
+    weeks = F.floor(F.col("end") / 168) - F.floor(F.col("begin") / 168)
+    upto = lambda hour: F.get("upto", F.pmod(hour, F.lit(168)).cast("int"))
+    missed = weeks * F.element_at("upto", -1) + upto("end") - upto("begin")
     return (
         spells.join(week, ["station_id", "kind"])
         .select("station_id", "kind", _at_minute(F.col("begin") * 60).alias("spell_start"), hours_of.alias("hours"), missed.alias("missed_trips"))

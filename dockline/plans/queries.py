@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from dockline.operators import (
     analyses,
     approx,
-    catchments,
     checks,
     clusters,
     feed_history,
@@ -494,11 +493,6 @@ def station_daily_strain(spark: SparkSession, root: str) -> DataFrame:
     return planning.daily_strain(p.daily_flow, p.capacity_history, p.dim)
 
 
-def station_catchments(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of stations that mostly exchange bikes among themselves, as territories for crews."""
-    return catchments.station_catchments(pipeline(spark, root).routes)
-
-
 # -- movement over time ------------------------------------------------------------
 
 

@@ -1,14 +1,13 @@
-"""Movement, strain, riders and catchments on small tables made up for the tests."""
+"""Movement, strain and riders on small tables made up for the tests."""
 
 from __future__ import annotations
 
-import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from dockline.operators import catchments, movement, planning, riders
+from dockline.operators import movement, planning, riders
 from dockline.operators.asof import with_latest
 
 FACTS = "start_station_id string, end_station_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz"
@@ -103,71 +102,3 @@ def test_rider_differences_against_a_plain_bootstrap(spark):
     low, high = np.percentile(drawn[:, 1, 1] / drawn[:, 1, 0] - drawn[:, 0, 1] / drawn[:, 0, 0], (2.5, 97.5))
     assert abs(r.low - low) < 0.1 * (high - low) and abs(r.high - high) < 0.1 * (high - low)
     assert found == {r.measure: r for r in riders.rider_type_differences(facts.repartition(7)).collect()}
-
-
-def modularity(weights, groups):
-    """Modularity of a grouping; ``weights`` holds the trips between stations, both ways."""
-    twice, ends = weights.sum(), weights.sum(1)
-    return sum(weights[np.ix_(m, m)].sum() / twice - (ends[m].sum() / twice) ** 2 for m in (groups == g for g in np.unique(groups)))
-
-
-def greedy(weights):
-    """Groups found by uniting the best pair again and again."""
-    share, groups = weights / weights.sum(), np.arange(len(weights))
-    ends, names = share.sum(1), np.arange(len(weights))
-    while len(names) > 1:
-        gain = 2 * (share - np.outer(ends, ends))
-        np.fill_diagonal(gain, -1)
-        a, b = sorted(divmod(int(gain.argmax()), len(names)))
-        if gain[a, b] <= 1e-12:
-            break
-        groups[groups == names[b]] = names[a]
-        share[a] += share[b]
-        share[:, a] += share[:, b]
-        ends[a] += ends[b]
-        share, ends, names = np.delete(np.delete(share, b, 0), b, 1), np.delete(ends, b), np.delete(names, b)
-    return groups
-
-
-def check_catchments(result, links):
-    """Modularity is close to the greedy one, no union would raise it, and shares and names are right."""
-    names = sorted({r.a for r in links})
-    index = {name: n for n, name in enumerate(names)}
-    weights = np.zeros((len(names),) * 2)
-    for r in links:
-        weights[index[r.a], index[r.b]] = r.trips
-    assert sorted(r.station_id for r in result) == names
-    groups = np.empty(len(names), int)
-    for r in result:
-        groups[index[r.station_id]] = index[r.catchment_id]
-    for g in np.unique(groups):
-        assert np.flatnonzero(groups == g)[0] == g
-    for r in result:
-        row = weights[index[r.station_id]]
-        assert r.inside_share == pytest.approx(row[groups == index[r.catchment_id]].sum() / row.sum())
-    found, yardstick = modularity(weights, groups), modularity(weights, greedy(weights))
-    assert found >= 0.99 * yardstick, (found, yardstick)
-    member = np.equal.outer(np.unique(groups), groups).astype(float)
-    between, ends = member @ weights @ member.T / weights.sum(), member @ weights.sum(1) / weights.sum()
-    gains = 2 * (between - np.outer(ends, ends))
-    np.fill_diagonal(gains, 0)
-    assert gains.max() <= 1e-9
-    return found, yardstick
-
-
-def test_catchments_of_a_made_up_network(spark):
-    pick = random.Random(9)
-    rows = [(f"s{a:02}", f"s{b:02}", pick.randrange(1, 40) if a // 8 == b // 8 else pick.randrange(0, 4)) for a in range(40) for b in range(40)]
-    routes = spark.createDataFrame([r for r in rows if r[2]], "start_station_id string, end_station_id string, trip_count bigint")
-    result = catchments.station_catchments(routes).collect()
-    check_catchments(result, catchments.station_links(routes).collect())
-    assert len({r.catchment_id for r in result}) == 5
-    assert catchments.station_catchments(routes.where("start_station_id = end_station_id")).collect() == []
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_catchments_of_the_whole_network(spark, data_dir, scale):
-    from dockline.plans import queries
-
-    root = f"{data_dir}/{scale}"
-    print(check_catchments(queries.station_catchments(spark, root).collect(), catchments.station_links(queries.build_routes(spark, root)).collect()))
