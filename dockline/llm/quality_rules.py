@@ -1,8 +1,8 @@
 """Tell documents from boilerplate by labelling their sequence of lines.
 
 A linear-chain conditional random field marks each line as content or boilerplate from
-a few of its traits and its neighbours' marks. It is fitted on a bounded sample of
-judged documents, whose lines take over the document's label. Viterbi decoding gives
+a few of its traits and its neighbours' marks. It is fitted on pages made of passages
+from judged documents, good and bad ones in turn. Viterbi decoding gives
 the likeliest marks, and the share of words in content lines decides on the document.
 """
 
@@ -15,16 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm.packed import Texts, runs, scramble, word_runs
+from dockline.llm.packed import Texts, nested, runs, scramble, word_runs
 
 # Judged documents of each label that the model is fitted on at most.
 SAMPLE_PER_LABEL = 1500
+# Lines of a passage at most, passages for each of these documents on average, and passages that make a page.
+PASSAGE_LINES = 4
+PASSAGES_PER_DOCUMENT = 4
+PAGE_PASSAGES = 8
 CONTENT_SHARE = 0.5
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+N_TRAITS = 11
+
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MARK = np.isin(np.arange(256), list(b"!?#*$%&|<>=~^_{}[]\\"))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -149,9 +155,13 @@ def fit_lines(doc: np.ndarray, traits: np.ndarray, content: np.ndarray, rounds:
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> LineModel:
-    """Fit on at most ``per_label`` judged documents with label 1 and as many with 0, picked by a hash of their key.
+    """Fit on passages of judged documents, joined into pages where content and boilerplate take turns.
 
-    Without any judged document, every line counts as content.
+    Whole documents are judged, but pages mix both. So the judged texts are cut into passages of
+    a few lines, and passages of good and bad documents follow each other at random: the marks
+    change within a page, and each line has to be told by its own traits and its neighbours. The sample
+    holds ``PASSAGES_PER_DOCUMENT`` passages of at most ``per_label`` documents with label 1 and
+    as many with 0, picked by hashes. Without any judged document, every line counts as content.
     """
     sample = None
     for value in (0, 1):
@@ -159,22 +169,36 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
         part = part.orderBy(F.xxhash64(key), key).limit(per_label)
         sample = part if sample is None else sample.union(part)
 
-    def traits(batches):
+    def passages(batches):
         for batch in batches:
             for base, texts in runs(batch["text"]):
                 _, doc, _, found = describe(texts)
-                judged = batch["judged"].take(pa.array(doc + base))
-                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(doc + base)), judged, pa.array(found.tolist(), pa.list_(pa.float64()))], ["key", "judged", "traits"])
+                heads = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
+                line = np.arange(len(doc)) - np.repeat(heads, np.diff(np.r_[heads, len(doc)]))
+                starts = np.flatnonzero(line % PASSAGE_LINES == 0)
+                ends, owner = np.r_[starts[1:], len(doc)][: len(starts)], batch["key"].take(pa.array(doc[starts] + base))
+                yield pa.RecordBatch.from_arrays(
+                    [owner, batch["judged"].take(pa.array(doc[starts] + base)), pa.array(line[starts]), nested(found.ravel(), (ends - starts) * found.shape[1])],
+                    ["key", "judged", "line", "traits"],
+                )
 
     rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(sample), key).select(F.col(key).alias("key"), "judged", "text")
-    # Each row is a line of one of the sampled documents.
-    lines = rows.mapInArrow(traits, f"key {docs.schema[key].dataType.simpleString()}, judged int, traits array<double>").toArrow()
-    if not lines.num_rows:
-        return LineModel(np.ones(11), np.zeros((2, 2)))
-    names = lines["key"].combine_chunks().dictionary_encode().indices.to_numpy()
-    order = np.argsort(names, kind="stable")
-    matrix = lines["traits"].combine_chunks().flatten().to_numpy().reshape(lines.num_rows, -1)
-    return fit_lines(names[order], matrix[order], lines["judged"].to_numpy()[order] == 1)
+    cut = rows.mapInArrow(passages, f"key {docs.schema[key].dataType.simpleString()}, judged int, line long, traits array<double>")
+    order = F.xxhash64("key", "line")
+    picked = None
+    for value in (0, 1):
+        part = cut.where(F.col("judged") == value).select("judged", order.alias("order"), "traits").orderBy("order", "traits").limit(per_label * PASSAGES_PER_DOCUMENT)
+        picked = part if picked is None else picked.union(part)
+    found = picked.toArrow().sort_by([("order", "ascending"), ("judged", "ascending")])
+    if not found.num_rows:
+        return LineModel(np.ones(N_TRAITS), np.zeros((2, 2)))
+    matrix = found["traits"].combine_chunks().flatten().to_numpy().reshape(-1, N_TRAITS)
+    judged, pages = found["judged"].to_numpy(), np.random.default_rng(0).permutation(found.num_rows)
+    lines = np.diff(found["traits"].combine_chunks().offsets.to_numpy()) // N_TRAITS
+    first = np.r_[0, np.cumsum(lines)]
+    at = np.concatenate([np.arange(first[p], first[p + 1]) for p in pages])
+    page = np.repeat(np.arange(len(pages)) // PAGE_PASSAGES, lines[pages])
+    return fit_lines(page, matrix[at], np.repeat(judged[pages], lines[pages]) == 1)
 
 
 def line_quality(text: Column | str, model: LineModel) -> Column:

@@ -4,6 +4,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dockline.llm import quality_rules as qr
@@ -56,6 +57,25 @@ def test_held_out_documents(spark, data_dir):
     assert right[1] > 0.99 and right[0] > 0.97, right
 
 
+def test_lines_of_a_mixed_page(spark, data_dir):
+    """The marks of a page with menu, article and footer, set by hand. The page is made up for the test."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = qr.fit_from_labels(docs, labels)
+    article = [
+        "The river rose again in the night, and the people of the village carried what they could to the old mill on the hill.",
+        "By morning the water stood at the church door, and only the roofs of the lower houses were dry.",
+        "Nobody was hurt, but it will take weeks until the school can open, the mayor said on Tuesday.",
+    ]
+    menu, footer = ["HOME | NEWS | SPORT | LOGIN", "*** SALE *** SALE *** 50% OFF!!!"], ["SHARE!! TWEET!! PRINT!!", "TERMS | PRIVACY | CONTACT | © 2026"]
+    page = [*menu, *article, *footer]
+    _, texts = next(qr.runs(pa.array(["\n".join(page), article[0], "\n".join(menu)])))
+    _, doc, _, traits = qr.describe(texts)
+    marks = model.content(doc, traits)
+    assert marks.tolist() == [False] * 2 + [True] * 3 + [False] * 2 + [True] + [False] * 2
+    share = spark.createDataFrame([("\n".join(page),)], "t string").select(qr.line_quality("t", model).getField("content_share")).first()[0]
+    assert 0.5 < share < 1
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "all good words " * 3 + " ".join(map(str, range(30)))), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
