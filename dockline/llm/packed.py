@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as one byte array, with fingerprints of any of its spans.
 
 A fingerprint is a polynomial hash modulo 2**64 over a fixed random value per
-byte. Prefix sums over the array give the fingerprint of every span in two
+byte. Prefix sums over the array give the fingerprint of every short span in two
 multiplications, so that windows, words and word runs cost a few numpy passes
 however long the texts are. Equal byte spans always have equal fingerprints.
 """
@@ -9,6 +9,7 @@ however long the texts are. Equal byte spans always have equal fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ import pyarrow as pa
 RUN_BYTES = 2 << 20
 RUN_TEXTS = 4096
 
+# Bytes from which on a span's fingerprint is a digest of its bytes.
+LONG_SPAN = 512
+
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,7 +73,11 @@ class Texts:
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_VALUE[self.data] * powers[: len(self.data)], out=self._sums[1:])
-        return scramble((self._sums[ends] - self._sums[starts]) * inverse[starts])
+        found = scramble((self._sums[ends] - self._sums[starts]) * inverse[starts])
+        # Sums modulo 2**64 can be equal for long texts that were made to collide, so long spans get a digest of their own.
+        for at in np.flatnonzero(ends - starts >= LONG_SPAN):
+            found[at] = int.from_bytes(blake2b(self.data[starts[at] : ends[at]], digest_size=8).digest(), "little")
+        return found
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words (runs without white space), and each text's first word's index."""

@@ -109,7 +109,7 @@ def host_reputation(judged: DataFrame, host: str = "host", bad: str = "bad", oth
 
     new = others.where("host <> ''").select("host").distinct().join(level.select("host"), "host", "left_anti").withColumns(wider)
     by_domain, by_suffix = (rated[x].select(x, predicted(F.col("mean"), F.col("weight"), strengths[at:]).alias(f"by_{x}")) for x, at in (("domain", 2), ("suffix", 1)))
-    new = new.join(by_domain, "domain", "left").join(F.broadcast(by_suffix), "suffix", "left")
+    new = new.join(by_domain, "domain", "left").join(by_suffix, "suffix", "left")
     best = F.coalesce("by_domain", "by_suffix", predicted(F.lit(overall), F.lit(total), strengths))
     return known.union(new.select("host", best.alias("best")).select("host", "best.share", "best.doubt"))
 
@@ -135,10 +135,21 @@ def judge_urls(pages: DataFrame, judged: DataFrame, key: str = "page_id", url: s
     return parts.join(blocked, "host", "left").select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"))
 
 
+def known_outcomes(pages: DataFrame, labels: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+    """Rows (host, bad): what is known of the pages of each host.
+
+    A page that a rule decides is as bad as the rule says. Others are judged by their label, where
+    they have one: bad if of low quality or toxic. ``labels`` has the page's number as ``doc_id``.
+    """
+    parts = pages.select("page_id", url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    ruled = F.coalesce(*(F.when(matching_rule(F.col("host"), F.col("path"), rules) == rule, F.lit(said == "block")) for rule, said in rules))
+    labelled = labels.select(F.col("doc_id").alias("page_id"), ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).alias("label"))
+    known = parts.join(labelled, "page_id", "left").select("host", F.coalesce(ruled, "label").alias("bad"))
+    return known.where("bad IS NOT NULL AND host <> ''")
+
+
 def url_report(spark: SparkSession, root: str) -> DataFrame:
-    """Verdicts on all pages; judged ones, by the labels with their number, are bad if of low quality or toxic."""
+    """Verdicts on all pages, by rules and by what rules and labels say about the other pages of the host."""
     shared_storage(spark)  # sets a checkpoint folder if the session has none
     pages, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("pages", "labels"))
-    bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
-    judged = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(url_host(F.col("url")).alias("host"), bad.alias("bad"))
-    return judge_urls(pages, judged)
+    return judge_urls(pages, known_outcomes(pages, labels))

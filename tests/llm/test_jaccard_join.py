@@ -36,6 +36,9 @@ def test_matches_brute_force(spark, monkeypatch):
         if rng.random() < 0.3:
             base = copy
     texts += [" ".join(text(30) + passage + text(5)) for _ in range(15)] + [" ".join(passage)] * 3 + [" ".join(passage[:-k]) for k in range(1, 9)]
+    # Two words that many polynomial hashes take for equal.
+    thue = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts += [" ".join([*base[:30], thue]), " ".join([*base[:30], thue.translate(str.maketrans("ab", "ba"))])]
     docs = [(i + 3, t) for i, t in enumerate(texts)]
     monkeypatch.setattr(jj.blocks, "BLOCK_BYTES", 9000)
     monkeypatch.setattr(jj, "CELL_DOCS", 16)

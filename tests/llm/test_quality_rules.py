@@ -35,6 +35,14 @@ def test_counts(spark):
         assert r.q.kept == (not r.q.base_failed)
 
 
+def test_long_lines_made_to_collide_differ(spark):
+    """The Thue-Morse word and its complement are equal to many polynomial hashes."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    text = "\n".join(["a few words before", word, word.translate(str.maketrans("ab", "ba")), word])
+    found = spark.createDataFrame([(text,)], "t string").select(qr.line_quality("t", qr.LineModel(np.ones(11), np.zeros((2, 2)))).alias("q")).first().q
+    assert found.n_dup_lines == 1
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(3)
     doc = np.repeat([0, 1, 3, 4], [1, 6, 4, 1])

@@ -60,3 +60,36 @@ def test_owners_under_a_shared_suffix_are_apart(spark):
     assert {r.page_id: r.verdict for r in uf.judge_urls(pages, judged).collect()} == {1: "block", 2: "allow"}
     pooled = uf.judge_urls(pages, judged, suffixes=()).collect()
     assert {r.verdict for r in pooled} == {"allow"}
+
+
+def test_pages_decided_by_rules_judge_the_rest_of_their_host(spark, scratch):
+    urls = [f"http://bad.net/{('es', 'fr')[i % 2]}/{i}" for i in range(40)] + ["http://bad.net/en/1", "http://new.bad.net/de/"]
+    urls += [f"http://mixed.org.net/{('es', 'en', 'en')[i % 3]}/{i}" for i in range(60)] + ["http://fine.org/es/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    # Labels of the pages without a rule; the page in question has none.
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(42, 102)] + [(42, None, None)], "doc_id long, quality int, toxic int")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    found = [r for r in uf.url_report(spark, scratch).collect() if r.rule is None]
+    assert {r.verdict for r in found if r.host.endswith("bad.net")} == {"block"}
+    assert {r.verdict for r in found if not r.host.endswith("bad.net")} == {"allow"} and len(found) == 43
+
+
+def test_estimates_follow_the_plain_formulas(spark):
+    """One suffix and one domain, so that the host level can be worked out by hand."""
+    counts = {"a.x.org": (40, 30), "b.x.org": (10, 1), "c.x.org": (2, 2)}
+    judged = spark.createDataFrame([(h, i < k) for h, (n, k) in counts.items() for i in range(n)], "host string, bad boolean")
+    n, k = 52, 33
+
+    def shrunk(groups, mean_of):
+        seen = sum(n * (k / n - mean_of) ** 2 / (mean_of * (1 - mean_of)) - 1 for n, k in groups)
+        alike = min(max(seen / sum(n - 1 for n, _ in groups), 0.001), 0.9)
+        strength = 1 / alike - 1
+        return [((k + strength * mean_of) / (n + strength), n + strength) for n, k in groups]
+
+    (suffix, _), = shrunk([(n, k)], (k + 1) / (n + 2))
+    (domain, _), = shrunk([(n, k)], suffix)
+    want = dict(zip(counts, shrunk(list(counts.values()), domain)))
+    for r in uf.host_reputation(judged).collect():
+        mean, weight = want[r.host]
+        assert abs(r.share - mean) < 1e-9 and abs(r.doubt - (mean * (1 - mean) / (weight + 1)) ** 0.5) < 1e-9
