@@ -6,7 +6,8 @@ The current version is the row with the latest ``landed_at``, ties going to
 the greatest ``source_file``. It is found with one grouped ``max`` over a
 struct whose leading fields are those two keys, so the work is a hash-
 partitioned aggregate with map-side combining; repeated rows of one ride
-collapse before the shuffle.
+collapse before the shuffle. Rows are validated and typed before that, which
+makes them narrower.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dockline.functions import (
     parse_local_timestamp,
     timestamp_is_valid,
 )
-from dockline.schemas import TRIP_EXPORT_FIELDS, TYPED_TRIP_COLUMNS
+from dockline.schemas import TYPED_TRIP_COLUMNS
 
 COORDINATE_FIELDS = ("start_lat", "start_lng", "end_lat", "end_lng")
 
@@ -34,13 +35,11 @@ REASONS = ("member_casual", "rideable_type", "timestamp", "coordinate")
 DURATION_BUCKETS = ("null", "negative", "under_1_min", "valid", "2h_or_longer")
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
+def current_versions(rows: DataFrame) -> DataFrame:
     """One row per ride_id: its latest landed row (ties to the greatest file)."""
-    rest = [c for c in TRIP_EXPORT_FIELDS if c != "ride_id"]
+    rest = [c for c in rows.columns if c not in ("ride_id", "landed_at", "source_file")]
     latest = F.max(F.struct("landed_at", "source_file", *rest)).alias("v")
-    return raw.groupBy("ride_id").agg(latest).select(
-        "ride_id", *[f"v.{c}" for c in rest], "v.source_file", "v.landed_at"
-    )
+    return rows.groupBy("ride_id").agg(latest).select("ride_id", "v.*")
 
 
 def rejection_reason() -> F.Column:
@@ -59,39 +58,38 @@ def rejection_reason() -> F.Column:
     )
 
 
-def with_rejection_reason(current: DataFrame) -> DataFrame:
-    """Current versions with a ``reason`` column (NULL for valid rows)."""
-    return current.withColumn("reason", rejection_reason())
-
+def checked_trips(raw: DataFrame) -> DataFrame:
+    """Every landed row with its ``reason`` (NULL for valid rows) and typed fields.
 
-def type_trips(checked: DataFrame) -> DataFrame:
-    """Typed trips from valid current versions.
-
-    Timestamps become wall-clock ``timestamp_ntz`` values, coordinates become
-    doubles, ``member_casual`` is renamed ``user_type`` and
-    ``trip_duration_minutes`` is the whole seconds between start and end,
-    truncated toward zero, over 60 (negative durations are kept).
+    Times become wall-clock ``timestamp_ntz`` values and coordinates doubles, NULL where
+    they do not parse; ``member_casual`` is renamed ``user_type``. Typed rows are about half as wide as
+    the exported text, so that is done before versions are compared.
     """
-    started = parse_local_timestamp(F.col("started_at"))
-    ended = parse_local_timestamp(F.col("ended_at"))
-    typed = checked.filter(F.col("reason").isNull()).select(
+    return raw.select(
         "ride_id",
+        "landed_at",
+        "source_file",
+        rejection_reason().alias("reason"),
         "rideable_type",
-        started.alias("started_at"),
-        ended.alias("ended_at"),
-        "start_station_name",
-        "start_station_id",
-        "end_station_name",
-        "end_station_id",
-        *[F.col(c).cast("double").alias(c) for c in COORDINATE_FIELDS],
+        *[parse_local_timestamp(F.col(c)).alias(c) for c in ("started_at", "ended_at")],
+        *[f"{side}_station_{field}" for side in ("start", "end") for field in ("name", "id")],
+        *[F.col(c).try_cast("double").alias(c) for c in COORDINATE_FIELDS],
         F.col("member_casual").alias("user_type"),
-        "source_file",
-        F.col("landed_at").cast("timestamp").alias("landed_at"),
     )
+
+
+def type_trips(checked: DataFrame) -> DataFrame:
+    """Typed trips from valid current versions.
+
+    ``trip_duration_minutes`` is the whole seconds between start and end, truncated toward
+    zero, over 60 (negative durations are kept).
+    """
     # The difference of two wall-clock times, whatever the session's time zone.
     seconds = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("bigint")
-    duration = seconds / F.lit(60.0)
-    return typed.withColumn("trip_duration_minutes", duration.cast("double")).select(*TYPED_TRIP_COLUMNS)
+    typed = checked.filter(F.col("reason").isNull()).withColumns(
+        {"trip_duration_minutes": (seconds / F.lit(60.0)).cast("double"), "landed_at": F.col("landed_at").cast("timestamp")}
+    )
+    return typed.select(*TYPED_TRIP_COLUMNS)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
@@ -103,12 +101,12 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Typed trips straight from raw rows (current version, valid, typed)."""
-    return type_trips(with_rejection_reason(current_versions(raw)))
+    return type_trips(current_versions(checked_trips(raw)))
 
 
 def invalid_trip_rows(raw: DataFrame) -> DataFrame:
     """Quarantine of the trip ingest straight from raw rows."""
-    return quarantine_rows(with_rejection_reason(current_versions(raw)))
+    return quarantine_rows(current_versions(checked_trips(raw)))
 
 
 def rides_touching_month(raw: DataFrame, month: str) -> DataFrame:

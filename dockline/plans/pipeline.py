@@ -111,24 +111,18 @@ class StationPipeline:
 
     # -- ingest ------------------------------------------------------------
 
-    def ingest(self) -> None:
-        """Write the typed trips (by start month) and the quarantine table."""
-        checked = ingest.with_rejection_reason(ingest.current_versions(self.raw_trips)).persist()
-        try:
-            typed = ingest.type_trips(checked)
-            replace_table(
-                typed.withColumn("start_month", ingest.start_month()),
-                self.table_path("typed_trips"),
-                ("start_month",),
-            )
-            replace_table(ingest.quarantine_rows(checked), self.table_path("trip_quarantine"))
-        finally:
-            checked.unpersist()
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Every ride's current version, written once: by whether it was rejected, and by start month."""
+        checked = ingest.current_versions(ingest.checked_trips(self.raw_trips))
+        rejected = F.col("reason").isNotNull().cast("int")
+        return self.materialize(
+            checked.withColumns({"rejected": rejected, "start_month": ingest.start_month()}), "trip_versions", ("rejected", "start_month")
+        )
 
     @cached_property
     def typed(self) -> DataFrame:
-        self.ingest()
-        return read_table(self.spark, self.table_path("typed_trips")).select(*TYPED_TRIP_COLUMNS)
+        return ingest.type_trips(self.versions.where("rejected = 0"))
 
     def rebuild_trip_month(self, month: str) -> DataFrame:
         """Recompute one start month (``yyyy-MM``) of the typed trips table.
@@ -150,8 +144,7 @@ class StationPipeline:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        _ = self.typed
-        return read_table(self.spark, self.table_path("trip_quarantine"))
+        return ingest.quarantine_rows(self.versions.where("rejected = 1"))
 
     # -- stations and zones ------------------------------------------------
 

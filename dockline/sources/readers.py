@@ -39,13 +39,18 @@ def read_trip_exports(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     name the drop file and landing time in columns ``source_file`` and
     ``landed_at``; otherwise these are the file's name and its modification
     time, read as a wall-clock time. Quoted fields may hold line breaks, so a
-    file is read by one task. Headers are read first, by a small job for each file.
+    file is read by one task. Headers are read first, by one job over all files.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path")
+    # The first line of every file, in one job; files that share it share their columns.
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).where("trim(value) <> ''")
+    # Metadata gives the path as a URL, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = lines.select("value", path.alias("path"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number")).alias("place"))
+    first = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
     orders: dict[tuple[str, ...], list[str]] = {}
-    for row in files.toLocalIterator():
-        orders.setdefault(tuple(_exports(spark).csv(row["path"]).columns), []).append(row["path"])
+    for same in first.groupBy("header").agg(F.collect_list("path").alias("paths")).toLocalIterator():
+        orders.setdefault(tuple(_exports(spark).csv(same["paths"][0]).columns), []).extend(same["paths"])
     landed = {"source_file": "_metadata.file_name", "landed_at": "_metadata.file_modification_time"}
     rows = spark.createDataFrame([], TRIP_RECORDS_SCHEMA)
     for header, same in orders.items():

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import ingest
-from dockline.schemas import TRIP_EXPORT_FIELDS, TYPED_TRIP_COLUMNS, TYPED_TRIP_DDL
+from dockline.schemas import TYPED_TRIP_COLUMNS, TYPED_TRIP_DDL
 from dockline.sources.sinks import cut_lineage, replace_table
 
-RAW_FIELDS = (*TRIP_EXPORT_FIELDS, "source_file", "landed_at")
 VERSIONS_DDL = "ride_id string, landed_at timestamp_ntz, source_file string, reason string, day string, epoch int"
 
 
@@ -93,8 +92,8 @@ class TripStore:
         A row replaces its ride's stored version only if it landed later, ties going to the
         greater file name. A ride whose current version is invalid leaves the typed trips.
         """
-        fresh = ingest.with_rejection_reason(ingest.current_versions(batch.select(*RAW_FIELDS)))
-        fresh = cut_lineage(fresh.withColumn("day", F.when(F.col("reason").isNull(), F.substring("started_at", 1, 10))))
+        fresh = ingest.current_versions(ingest.checked_trips(batch))
+        fresh = cut_lineage(fresh.withColumn("day", F.when(F.col("reason").isNull(), F.date_format("started_at", "yyyy-MM-dd"))))
         known = self._versions(epoch - 1).join(fresh.select("ride_id"), "ride_id", "left_semi")
         known = known.groupBy("ride_id").agg(F.max(F.struct("landed_at", "source_file", "day")).alias("old"))
         newer = F.struct("landed_at", "source_file") > F.struct("old.landed_at", "old.source_file")

@@ -32,6 +32,18 @@ def test_csv_exports_keep_text_and_empty_fields_become_null(spark, scratch):
     assert rows["A1"]["landed_at"] is not None
 
 
+def test_each_csv_file_has_its_own_column_order(spark, scratch):
+    names = HEADER.split(",")
+    for number, name in enumerate(("plain.csv", "a b+c%20é.csv", "third.csv")):
+        order = names[number:] + names[:number]
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n" * number + ",".join(order) + "\n" + ",".join(f"{n}-{number}" for n in order) + "\n")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    rows = {r["source_file"]: r for r in read_trip_exports(spark, scratch).collect()}
+    assert len(rows) == 3
+    assert sorted(tuple(r[n] for n in names) for r in rows.values()) == [tuple(f"{n}-{k}" for n in names) for k in range(3)]
+
+
 def test_raw_feed_documents_flatten_like_landed_rows(spark, scratch):
     doc = {"data": {"stations": [
         {"station_id": "x1", "short_name": "1.10", "name": "One", "lat": 40.7, "lon": -74.0, "capacity": 12},
