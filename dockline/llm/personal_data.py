@@ -9,6 +9,8 @@ its best pattern. Strings with digits around which only good patterns stand are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ PATTERNS = {
 }
 _CLUES = {"email": "@", "ip": ".", "phone": "+"}
 _OTHER = r"(?:(?<![^\x20\x09-\x0D])|\G)[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-_SPAN = "array<struct<start:int,end:int,hit:string>>"
+_SPAN = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
+# Values of a long array that are worked on together.
+CHUNK = 256
 # Characters of context that are read on either side, rounds of scoring, and what a pattern needs.
 CONTEXT = 40
 ROUNDS = 3
@@ -31,18 +35,59 @@ MIN_CONFIDENCE = 0.9
 MIN_INSTANCES = 5
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _chunks(values: Column) -> Column:
+    """An array in parts of ``CHUNK`` values, at least one."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(CHUNK)), lambda at: F.slice(values, at + 1, F.lit(CHUNK)))
+
+
+def _running(values: Column) -> Column:
+    """Sums of an array up to each of its values. Growing an array copies it, so parts grow on their own."""
+
+    def grown(part: Column, begin: Column, size: Callable[[Column], Column]) -> Column:
+        return F.aggregate(part, F.array(begin), lambda seen, value: F.concat(seen, F.array(F.element_at(seen, -1) + size(value))))
+
+    def joined(chunks: Column) -> Column:
+        begins = grown(chunks, F.lit(0), lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
+        sums = lambda begins: F.transform(chunks, lambda part, i: F.slice(grown(part, F.get(begins, i), lambda value: value), F.lit(2), F.lit(CHUNK)))
+        return _let(begins, lambda begins: F.flatten(sums(begins)))
+
+    return _let(values, lambda values: _let(_chunks(values), joined))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, hit); positions count code points, the end is exclusive."""
+    """Leftmost non-overlapping matches as (start, end, hit, before, after); positions count code points, the end is exclusive.
+
+    ``before`` and ``after`` are the nearest ``CONTEXT`` characters, up to the match before the last or after the next.
+    """
     # Splitting gives the text between the matches, and so their positions.
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"), F.split(text, pattern, -1).alias("gap"))
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps"))
+
+    def located(parts: Column) -> Column:
+        hits, gaps = parts.hits, parts.gaps
+
+        def near(*pieces: Column) -> Column:
+            return F.concat(*(F.coalesce(piece, F.lit("")) for piece in pieces))
+
+        def span(ends: Column, hit: Column, i: Column) -> Column:
+            before = near(F.when(i > 0, F.get(gaps, i - 1)), F.when(i > 0, F.get(hits, i - 1)), F.get(gaps, i))
+            after = near(F.get(gaps, i + 1), F.get(hits, i + 1), F.get(gaps, i + 2))
+            return F.struct(
+                (F.get(ends, i) - F.length(hit)).alias("start"),
+                F.get(ends, i).alias("end"),
+                hit.alias("hit"),
+                F.substring(before, F.lit(-CONTEXT), F.lit(CONTEXT)).alias("before"),
+                F.substring(after, F.lit(1), F.lit(CONTEXT)).alias("after"),
+            )
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen.at + F.length(part.gap)
-        end = start + F.length(part.hit)
-        return F.struct(end.alias("at"), F.concat(seen.found, F.array(F.struct(start.alias("start"), end.alias("end"), part.hit.alias("hit")))).alias("found"))
+        steps = F.transform(hits, lambda hit, i: F.length(F.get(gaps, i)) + F.length(hit))
+        return _let(_running(steps), lambda ends: F.transform(hits, lambda hit, i: span(ends, hit, i)))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    return F.aggregate(F.filter(parts, lambda p: p.hit.isNotNull()), begin, add, lambda seen: seen.found)
+    return _let(parts, located)
 
 
 def _luhn(digits: Column) -> Column:
@@ -62,7 +107,7 @@ def _valid(kind: str, hit: Column) -> Column:
 
 
 def known_forms(text: Column) -> Column:
-    """Spans (kind, start, end, hit) of personal data known by its form, by kind and start. Matches that fail a kind's test are dropped."""
+    """Spans (kind, start, end, hit, before, after) of personal data known by its form, by kind and start. Matches that fail a kind's test are dropped."""
     none = F.array().cast(_SPAN)
     found = []
     for kind, pattern in PATTERNS.items():
@@ -70,18 +115,28 @@ def known_forms(text: Column) -> Column:
         if kind == "ip":
             clue = text.rlike(r"[0-9]\.[0-9]")
         spans = F.filter(F.when(clue, matches(text, pattern)).otherwise(none), lambda s: _valid(kind, s.hit))
-        found.append(F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s.start.alias("start"), s.end.alias("end"), s.hit.alias("hit"))))
+        found.append(F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), *(s[name].alias(name) for name in ("start", "end", "hit", "before", "after")))))
     return F.concat(*found)
 
 
-def _around(text: Column, span: Column) -> Column:
+def _around(span: Column) -> Column:
     """The word before and the word after a span, digits as 0."""
-    before = F.substring(text, F.greatest(span.start - CONTEXT, F.lit(0)) + 1, F.least(span.start, F.lit(CONTEXT)))
-    after = F.substring(text, span.end + 1, F.lit(CONTEXT))
-    words = F.regexp_extract(before, r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*\z", 1), F.regexp_extract(after, r"\A[\x20\x09-\x0D]*([^\x20\x09-\x0D]*)", 1)
+    words = F.regexp_extract(span.before, r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*\z", 1), F.regexp_extract(span.after, r"\A[\x20\x09-\x0D]*([^\x20\x09-\x0D]*)", 1)
     return F.struct(*(F.lower(F.regexp_replace(word, "[0-9]+", "0")).alias(name) for word, name in zip(words, ("before", "after"))))
 
 
+def _apart(loose: Column, known: Column) -> Column:
+    """The ``loose`` spans that overlap no ``known`` one. Parts of them are compared with the known spans near by only."""
+    overlap = lambda a, b: (a.start < b.end) & (b.start < a.end)
+
+    def alone(part: Column) -> Column:
+        whole = F.struct(F.get(part, F.lit(0)).start.alias("start"), F.element_at(part, -1).end.alias("end"))
+        near = _let(whole, lambda whole: F.filter(known, lambda k: overlap(k, whole)))
+        return _let(near, lambda near: F.filter(part, lambda s: ~F.exists(near, lambda k: overlap(k, s))))
+
+    return _let(loose, lambda loose: F.flatten(F.transform(F.filter(_chunks(loose), lambda part: F.size(part) > 0), alone)))
+
+
 def _patterns(around: Column) -> Column:
     """The patterns that a pair of words makes: both, and each that is not empty alone, marked by a line break."""
     alone = F.filter(F.array(F.concat(around.before, F.lit("\n")), F.concat(F.lit("\n"), around.after)), lambda p: p != "\n")
@@ -118,8 +173,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     body = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select("key", F.xxhash64("text").alias("digest"), body.alias("text"), known_forms(body).alias("known"))
     loose = F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), _OTHER)).otherwise(F.array().cast(_SPAN))
-    apart = F.filter(loose, lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)))
-    place = lambda s, seed: F.struct(s.start.alias("start"), s.end.alias("end"), s.hit.alias("hit"), _around(F.col("text"), s).alias("around"), F.lit(seed).alias("seed"))
+    apart = _apart(loose, F.col("known"))
+    place = lambda s, seed: F.struct(s.start.alias("start"), s.end.alias("end"), s.hit.alias("hit"), _around(s).alias("around"), F.lit(seed).alias("seed"))
     instances = F.concat(F.transform("known", lambda s: place(s, True)), F.transform(apart, lambda s: place(s, False)))
     bare = F.transform("known", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
     # From here on the texts themselves are not needed.

@@ -68,3 +68,13 @@ def test_one_fixed_word_is_enough(spark):
 
 def test_empty_table(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_long_text_full_of_numbers(spark):
+    """Many matches lie in different parts of the arrays that hold them."""
+    text = " ".join(f"é item {i} at 10.{i % 300}.3.{i % 250} tel: +1 555 {1000000 + i} no{i}@x.org" for i in range(3000))
+    spans = pd.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    want = [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, text) if valid(k, m[0])]
+    assert [tuple(s) for s in spans if s.kind != "context"] == want
+    known = [(a, b) for _, a, b in want]
+    assert not any(s.start < b and a < s.end for s in spans if s.kind == "context" for a, b in known)
