@@ -19,7 +19,7 @@ from dockline.llm.packed import Texts, nested, runs, scramble, word_runs
 
 # Judged documents of each label that the model is fitted on at most.
 SAMPLE_PER_LABEL = 1500
-# Lines of a passage at most, passages for each of these documents on average, and passages that make a page.
+# Lines of a passage, passages taken from a document, and passages that make a page, at most.
 PASSAGE_LINES = 4
 PASSAGES_PER_DOCUMENT = 4
 PAGE_PASSAGES = 8
@@ -160,8 +160,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     Whole documents are judged, but pages mix both. So the judged texts are cut into passages of
     a few lines, and passages of good and bad documents follow each other at random: the marks
     change within a page, and each line has to be told by its own traits and its neighbours. The sample
-    holds ``PASSAGES_PER_DOCUMENT`` passages of at most ``per_label`` documents with label 1 and
-    as many with 0, picked by hashes. Without any judged document, every line counts as content.
+    holds up to ``PASSAGES_PER_DOCUMENT`` passages of at most ``per_label`` documents with label 1 and
+    as many with 0, picked by a hash of their key. Without any judged document, every line counts as content.
     """
     sample = None
     for value in (0, 1):
@@ -174,22 +174,22 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
             for base, texts in runs(batch["text"]):
                 _, doc, _, found = describe(texts)
                 heads = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]][: len(doc)])
-                line = np.arange(len(doc)) - np.repeat(heads, np.diff(np.r_[heads, len(doc)]))
-                starts = np.flatnonzero(line % PASSAGE_LINES == 0)
-                ends, owner = np.r_[starts[1:], len(doc)][: len(starts)], batch["key"].take(pa.array(doc[starts] + base))
+                lines = np.diff(np.r_[heads, len(doc)])
+                # Up to so many passages, spread evenly over the whole text.
+                count = -(-lines // PASSAGE_LINES)
+                taken = np.minimum(count, PASSAGES_PER_DOCUMENT)
+                nth = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+                starts = np.repeat(heads, taken) + PASSAGE_LINES * (nth * np.repeat(count, taken) // np.repeat(taken, taken))
+                sizes = np.minimum(PASSAGE_LINES, np.repeat(heads + lines, taken) - starts)
+                at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                owner = pa.array(doc[starts] + base)
                 yield pa.RecordBatch.from_arrays(
-                    [owner, batch["judged"].take(pa.array(doc[starts] + base)), pa.array(line[starts]), nested(found.ravel(), (ends - starts) * found.shape[1])],
-                    ["key", "judged", "line", "traits"],
+                    [batch["key"].take(owner), batch["judged"].take(owner), pa.array(nth), nested(found[at].ravel(), sizes * N_TRAITS)], ["key", "judged", "nth", "traits"]
                 )
 
     rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(sample), key).select(F.col(key).alias("key"), "judged", "text")
-    cut = rows.mapInArrow(passages, f"key {docs.schema[key].dataType.simpleString()}, judged int, line long, traits array<double>")
-    order = F.xxhash64("key", "line")
-    picked = None
-    for value in (0, 1):
-        part = cut.where(F.col("judged") == value).select("judged", order.alias("order"), "traits").orderBy("order", "traits").limit(per_label * PASSAGES_PER_DOCUMENT)
-        picked = part if picked is None else picked.union(part)
-    found = picked.toArrow().sort_by([("order", "ascending"), ("judged", "ascending")])
+    found = rows.mapInArrow(passages, f"key {docs.schema[key].dataType.simpleString()}, judged int, nth long, traits array<double>").toArrow()
+    found = found.sort_by([(name, "ascending") for name in ("key", "judged", "nth")])
     if not found.num_rows:
         return LineModel(np.ones(N_TRAITS), np.zeros((2, 2)))
     matrix = found["traits"].combine_chunks().flatten().to_numpy().reshape(-1, N_TRAITS)
