@@ -78,18 +78,16 @@ def checked_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_trips(checked: DataFrame) -> DataFrame:
-    """Typed trips from valid current versions.
-
-    ``trip_duration_minutes`` is the whole seconds between start and end, truncated toward
-    zero, over 60 (negative durations are kept).
-    """
+def with_duration(checked: DataFrame) -> DataFrame:
+    """Checked rows with ``trip_duration_minutes``: whole seconds from start to end, truncated toward zero, over 60 (may be negative)."""
     # The difference of two wall-clock times, whatever the session's time zone.
     seconds = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("bigint")
-    typed = checked.filter(F.col("reason").isNull()).withColumns(
-        {"trip_duration_minutes": (seconds / F.lit(60.0)).cast("double"), "landed_at": F.col("landed_at").cast("timestamp")}
-    )
-    return typed.select(*TYPED_TRIP_COLUMNS)
+    return checked.withColumns({"trip_duration_minutes": (seconds / F.lit(60.0)).cast("double"), "landed_at": F.col("landed_at").cast("timestamp")})
+
+
+def type_trips(checked: DataFrame) -> DataFrame:
+    """Typed trips from valid current versions."""
+    return with_duration(checked.filter(F.col("reason").isNull())).select(*TYPED_TRIP_COLUMNS)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ class StationPipeline:
     @cached_property
     def versions(self) -> DataFrame:
         """Every ride's current version, written once: by whether it was rejected, and by start month."""
-        checked = ingest.current_versions(ingest.checked_trips(self.raw_trips))
+        # The duration is stored, so that filters on it reach the scan.
+        checked = ingest.with_duration(ingest.current_versions(ingest.checked_trips(self.raw_trips)))
         rejected = F.col("reason").isNotNull().cast("int")
         return self.materialize(
             checked.withColumns({"rejected": rejected, "start_month": ingest.start_month()}), "trip_versions", ("rejected", "start_month")
@@ -122,7 +123,7 @@ class StationPipeline:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return ingest.type_trips(self.versions.where("rejected = 0"))
+        return self.versions.where("rejected = 0").select(*TYPED_TRIP_COLUMNS)
 
     def rebuild_trip_month(self, month: str) -> DataFrame:
         """Recompute one start month (``yyyy-MM``) of the typed trips table.
