@@ -49,10 +49,13 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def _copied_texts(texts: DataFrame, likely: DataFrame) -> DataFrame:
     """The digests of texts that two documents hold, or that are much like another text.
 
-    ``texts`` has rows (digest, text), ``likely`` a row (digest) for each document to compare.
+    ``texts`` has rows (key, digest, text), ``likely`` a row (owner, digest) for each document to compare.
+    Of equal texts, only that of the smallest owner is read on.
     """
-    held = likely.groupBy("digest").agg(F.count("*").alias("docs")).checkpoint()
-    bodies = texts.join(held.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]).checkpoint()
+    held = likely.groupBy("digest").agg(F.count("*").alias("docs"), F.min("owner").alias("owner")).checkpoint()
+    first = held.select(F.col("digest").alias("wanted"), "owner")
+    bodies = texts.join(first, (F.col("digest") == F.col("wanted")) & F.col("key").eqNullSafe(F.col("owner")), "left_semi")
+    bodies = bodies.select("digest", "text").dropDuplicates(["digest"]).checkpoint()
     groups = near_duplicate_groups(bodies, "digest", "text", COPY_WORDS, COPY_PERCENT)
     near = groups.where("component_id <> digest").select(F.explode(F.array("digest", "component_id")).alias("digest"))
     return held.where("docs > 1").select("digest").union(near).distinct()
@@ -75,7 +78,8 @@ def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     held = held.agg(F.collect_set(F.struct("at", "size")).alias("common"))
     share = F.aggregate("common.size", F.lit(0), lambda a, b: a + b) / F.col("length")
     held = held.select("owner", "digest", F.col("common.at").alias("common_lines"), share.alias("share")).checkpoint()
-    copied = _copied_texts(docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text")), held.where(F.col("share") > MIN_OTHER_SHARE).select("digest"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    copied = _copied_texts(texts, held.where(F.col("share") > MIN_OTHER_SHARE).select("owner", "digest"))
     copied = copied.select(F.col("digest").alias("copied"))
     cut = held.join(copied, (F.col("digest") == F.col("copied")) & (F.col("share") > MAX_COPY_SHARE), "left_anti").withColumnRenamed("digest", "owner_digest")
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
