@@ -26,6 +26,8 @@ MIN_SCORE = 0.4
 # In a short item one shared run is a large part. Its score has to be that of so many more words, or this high.
 MORE_WORDS = 2
 SHORT_SCORE = 0.6
+# Words of items that are aligned side by side at most; a longer item is aligned alone.
+ALIGNED_WORDS = 1 << 14
 # Bytes of items that one pass sends to each task, about.
 PART_BYTES = 8 << 20
 
@@ -48,6 +50,9 @@ class _Items:
         self.seeds = seeds[order]
         self.item = (np.searchsorted(first, at, "right") - 1)[order]
         self.offset = (at - first[self.item[np.argsort(order)]])[order] if len(at) else at
+        self.short: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero((self.sizes > 0) & (self.sizes < SEED_WORDS)):
+            self.short.setdefault(parts[i].tobytes(), []).append(i)
 
     def met(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word fingerprints, each text's first word, and the runs of the texts that items share with their positions."""
@@ -62,6 +67,12 @@ class _Items:
         likely = likely[np.isin(found[likely], self.seeds)]
         return words, first, found[likely], at[likely]
 
+    def equal(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+        """Texts that consist of an item too short for a run, with the item."""
+        held = np.diff(first)
+        brief = np.flatnonzero((held > 0) & (held < SEED_WORDS)) if self.short else []
+        return [(d, i) for d in brief for i in self.short.get(words[first[d] : first[d + 1]].tobytes(), ())]
+
     def only(self, rare: np.ndarray) -> _Items:
         self.seeds, self.item, self.offset = self.seeds[rare], self.item[rare], self.offset[rare]
         return self
@@ -90,8 +101,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     Words are split at ASCII white space with A-Z in lower case. The score is the best
     local alignment's, divided by the item's number of words; pairs below ``min_score``
-    are left out, as are those of items under 18 words that hardly share more than one run. Items with fewer than ``SEED_WORDS`` words, null and empty texts never
-    match. Documents or items that share a key with others give a row for each.
+    are left out, as are those of items under 18 words that hardly share more than one run. Items with
+    fewer than ``SEED_WORDS`` words match documents that hold the same words and no others. Null and empty texts
+    never match. Documents or items that share a key with others give a row for each.
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text).cast("long"))).first()[0] or 0
     parts = -(-size // PART_BYTES)
@@ -135,18 +147,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
                     begin = (at - rare.offset[seed]) // np.maximum(rare.sizes[which] // 2, 1)
                     doc, which, begin = np.unique(np.stack([doc, which, begin]), axis=1) if len(at) else (doc, which, begin)
                     begin = begin * np.maximum(rare.sizes[which] // 2, 1)
-                    scores = []
-                    for k in range(0, len(doc), 256):
-                        near = [(first[d], first[d + 1], b, rare.sizes[w]) for d, w, b in zip(doc[k : k + 256], which[k : k + 256], begin[k : k + 256])]
-                        passages = [words[max(a, b - n // 4 - 1) : min(z, b + 2 * n + 1)] for a, z, b, n in near]
-                        scores.append(align([rare.words[w] for w in which[k : k + 256]], passages))
-                    score = np.concatenate([np.zeros(0), *scores]) / rare.sizes[which]
+                    # Items of about equal length are aligned side by side, as all are padded to the longest.
+                    order = np.argsort(rare.sizes[which], kind="stable")
+                    doc, which, begin = doc[order], which[order], begin[order]
+                    sizes, scores, k = rare.sizes[which], [], 0
+                    while k < len(doc):
+                        z = min(np.searchsorted(sizes, 2 * sizes[k], "right"), k + max(1, ALIGNED_WORDS // (2 * sizes[k])))
+                        near = zip(first[doc[k:z]], first[doc[k:z] + 1], begin[k:z], sizes[k:z])
+                        passages = [words[max(a, b - n // 4 - 1) : min(end, b + 2 * n + 1)] for a, end, b, n in near]
+                        scores.append(align([rare.words[w] for w in which[k:z]], passages))
+                        k = z
+                    score = np.concatenate([np.zeros(0), *scores]) / sizes
                     pairs, inverse = np.unique(np.stack([doc, which]), axis=1, return_inverse=True)
                     best = np.zeros(pairs.shape[1])
                     np.maximum.at(best, inverse, score)
                     good = best >= np.maximum(min_score, np.minimum((SEED_WORDS + MORE_WORDS) / rare.sizes[pairs[1].astype(np.int64)], SHORT_SCORE))
-                    doc, which = pairs[0][good].astype(np.int64), pairs[1][good].astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(doc + base)), rare.names.take(pa.array(which)), pa.array(best[good])], ["key", "item", "score"])
+                    equal = np.array(rare.equal(words, first), np.int64).reshape(-1, 2)
+                    doc, which = np.concatenate([pairs[:, good].astype(np.int64), equal.T], axis=1)
+                    score = np.r_[best[good], np.ones(len(equal))]
+                    yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(doc + base)), rare.names.take(pa.array(which)), pa.array(score)], ["key", "item", "score"])
 
         return texts.mapInArrow(match, f"key {kinds[0]}, item {kinds[1]}, score double")
 

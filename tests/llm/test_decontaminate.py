@@ -25,7 +25,7 @@ def test_finds_edited_copies_only(spark, monkeypatch):
     rng = random.Random(3)
     text = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 6))) for _ in range(n)]
     items = [text(rng.randint(14, 60)) for _ in range(12)]
-    docs, want = [(0, None), (1, ""), (2, "one two")], set()
+    docs, want = [(0, None), (1, ""), (2, "One  two"), (3, "one two three"), (4, "one")], {(2, 92)}
     for i, item in enumerate(items):
         edited = list(item)
         for at in range(6, len(item), 9):
@@ -64,6 +64,18 @@ def test_finds_most_copies_with_a_quarter_of_the_words_changed(spark):
     assert share[0] == 0 and all(share[percent] >= want for percent, want in least.items()), share
 
 
+def test_long_items_among_short_ones(spark):
+    rng = random.Random(8)
+    text = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 6))) for _ in range(n)]
+    items = [text(n) for n in (6, 20, 3000, 45, 700, 9, 20)]
+    edited = [[text(1)[0] if k % 11 == 7 else word for k, word in enumerate(item)] for item in items]
+    docs = [(i, " ".join(text(500) + item + text(2000))) for i, item in enumerate(edited)]
+    docs += [(10, " ".join(text(100) + sum(items, []) + text(100))), (11, " ".join(text(20000)))]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = dc.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(7)} | {(10, i) for i in range(7)}
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert dc.contaminated(docs, bench.limit(0)).collect() == [] == dc.contaminated(docs.limit(0), bench).collect()
