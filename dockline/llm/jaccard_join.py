@@ -21,8 +21,9 @@ from dockline.llm.packed import Texts, binaries, scramble, word_runs
 from dockline.operators.components import connected_components
 from dockline.plans.pipeline import shared_storage
 
-# Documents that one task multiplies with each other at most.
+# Documents that one task multiplies with each other at most, and n-grams in their sets (a longer set makes a part of its own).
 CELL_DOCS = 4096
+CELL_ITEMS = 4 << 20
 
 
 def _shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,10 +161,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     families = connected_components(meetings, "name", "hub").withColumnRenamed("node", "name")
 
     # A family that is too large for one cell is cut into parts, and each pair of parts is a cell.
-    counted = families.groupBy("component").agg(F.count("*").alias("docs"))
-    total = families.count()
-    parts = F.ceil(F.col("docs") / (CELL_DOCS // 2)).cast("int")
-    small = F.pmod(F.xxhash64("component"), F.lit(max(1, total // (CELL_DOCS // 8)))).cast("string")
+    counted = families.join(rows.select("name", "size"), "name").groupBy("component").agg(F.count("*").alias("docs"), F.sum("size").alias("grams")).checkpoint()
+    total = counted.agg(F.sum("docs"), F.sum("grams")).first()
+    parts = F.ceil(F.greatest(F.col("docs") / (CELL_DOCS // 2), F.col("grams") / (CELL_ITEMS // 2))).cast("int")
+    cells = max(1, (total[0] or 0) // (CELL_DOCS // 8), (total[1] or 0) // (CELL_ITEMS // 8))
+    small = F.pmod(F.xxhash64("component"), F.lit(cells)).cast("string")
     placed = (
         rows.join(families.join(counted, "component"), "name")
         .withColumn("parts", parts)

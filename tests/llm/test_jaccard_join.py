@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from dockline.llm import jaccard_join as jj
 
 
@@ -22,7 +24,8 @@ def brute_force(docs, percent=90, words=3):
     return {key: (len(s), group[key]) for key, s in sets.items()}
 
 
-def test_matches_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize(("cell_docs", "cell_items"), [(16, 1 << 22), (4096, 1500)])
+def test_matches_brute_force(spark, monkeypatch, cell_docs, cell_items):
     rng = random.Random(11)
     word = lambda: "".join(rng.choice("abcdefgé") for _ in range(rng.randint(1, 7)))
     text = lambda n: [word() for _ in range(n)]
@@ -41,7 +44,8 @@ def test_matches_brute_force(spark, monkeypatch):
     texts += [" ".join([*base[:30], thue]), " ".join([*base[:30], thue.translate(str.maketrans("ab", "ba"))])]
     docs = [(i + 3, t) for i, t in enumerate(texts)]
     monkeypatch.setattr(jj.blocks, "BLOCK_BYTES", 9000)
-    monkeypatch.setattr(jj, "CELL_DOCS", 16)
+    monkeypatch.setattr(jj, "CELL_DOCS", cell_docs)
+    monkeypatch.setattr(jj, "CELL_ITEMS", cell_items)
     rows = spark.createDataFrame([(k, t, 1, "x") for k, t in docs], "doc_id long, text string, size int, name string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jj.near_duplicate_groups(rows).collect()}
     assert got == brute_force(docs)
