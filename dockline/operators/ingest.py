@@ -35,11 +35,12 @@ REASONS = ("member_casual", "rideable_type", "timestamp", "coordinate")
 DURATION_BUCKETS = ("null", "negative", "under_1_min", "valid", "2h_or_longer")
 
 
-def current_versions(rows: DataFrame) -> DataFrame:
-    """One row per ride_id: its latest landed row (ties to the greatest file)."""
-    rest = [c for c in rows.columns if c not in ("ride_id", "landed_at", "source_file")]
+def current_versions(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per ride_id (or per ``keys``): its latest landed row (ties to the greatest file)."""
+    keys = keys or ("ride_id",)
+    rest = [c for c in rows.columns if c not in (*keys, "landed_at", "source_file")]
     latest = F.max(F.struct("landed_at", "source_file", *rest)).alias("v")
-    return rows.groupBy("ride_id").agg(latest).select("ride_id", "v.*")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "v.*")
 
 
 def rejection_reason() -> F.Column:

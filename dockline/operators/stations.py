@@ -84,14 +84,18 @@ def station_id_mapping(
     candidate only when their mean positions lie within ``max_distance_m``;
     an unknown distance keeps the id. There is no transitive merging.
     """
-    points = endpoint_points(typed)
+    return canonical_ids(endpoint_points(typed), stations, max_distance_m=max_distance_m)
+
+
+def canonical_ids(points: DataFrame, stations: DataFrame, *within: str, max_distance_m: float = MERGE_DISTANCE_M) -> DataFrame:
+    """The mapping of :func:`station_id_mapping` from ``endpoint_points``, for each value of the columns ``within`` on its own."""
     listed = (
         station_capacity(stations).select("station_id", F.lit(True).alias("listed"))
     )
     points = points.join(listed, "station_id", "left").withColumn(
         "listed", F.coalesce(F.col("listed"), F.lit(False))
     )
-    by_name = Window.partitionBy("station_name")
+    by_name = Window.partitionBy(*within, "station_name")
     me = F.struct(F.col("station_id").alias("id"), "lat", "lng")
     listed_pick = F.max(F.when(F.col("listed"), me)).over(by_name)
     # Smallest (-appearances, id): the busiest id, ties to the smallest id.
@@ -105,6 +109,7 @@ def station_id_mapping(
     )
     canonical = F.when(distance <= F.lit(max_distance_m), F.col("cand.id")).otherwise(F.col("station_id"))
     return with_cand.select(
+        *within,
         "station_id",
         "station_name",
         F.col("cand.id").alias("candidate_canonical_id"),

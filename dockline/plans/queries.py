@@ -23,6 +23,7 @@ from dockline.operators import (
     landing,
     movement,
     planning,
+    restated,
     riders,
 )
 from dockline.plans.pipeline import StationPipeline, current_trips_path, forget_pipelines, pipeline
@@ -432,6 +433,14 @@ def monthly_station_flow(spark: SparkSession, root: str) -> DataFrame:
     return flows.monthly_station_flow(pipeline(spark, root).facts)
 
 
+def restated_station_months(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's monthly figures as first published and as they are now."""
+    p = pipeline(spark, root)
+    versions = p.materialize(restated.published_versions(p.raw_trips), "published_versions")
+    published = restated.published_station_flow(versions, p.station_table)
+    return restated.restated_station_months(published, flows.monthly_station_flow(p.facts))
+
+
 def station_hourly_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Per station and hour of day: departures, arrivals and net flow."""
     p = pipeline(spark, root)
