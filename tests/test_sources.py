@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from dockline.operators import stations
 from dockline.sources import read_feed_documents, read_trip_exports, write_marts
 
@@ -44,6 +46,29 @@ def test_each_csv_file_has_its_own_column_order(spark, scratch):
     assert sorted(tuple(r[n] for n in names) for r in rows.values()) == [tuple(f"{n}-{k}" for n in names) for k in range(3)]
 
 
+def test_csv_files_are_split_unless_a_field_holds_a_line_break(spark, scratch):
+    row = "{},classic_bike,2026-05-01 08:00:00,2026-05-01 08:10:00,{},5329.10,,,40.7,-74.0,,,member"
+    names = {"plain": '"Al ""A"", Pier"', "broken": '"Al\nPier"', "windows": "Al"}
+    for kind, name in names.items():
+        os.mkdir(os.path.join(scratch, kind))
+        with open(os.path.join(scratch, kind, "trips.csv"), "w", newline="\r\n" if kind == "windows" else "\n") as f:
+            f.write("\n".join([HEADER, *[row.format(n, name) for n in range(2000)]]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        tasks = {}
+        for kind in names:
+            rows = read_trip_exports(spark, os.path.join(scratch, kind))
+            assert rows.select("ride_id").distinct().count() == rows.count() == 2000
+            assert {tuple(r) for r in rows.select("start_station_name", "member_casual").distinct().collect()} == {
+                ({"plain": 'Al "A", Pier', "broken": "Al\nPier", "windows": "Al"}[kind], "member")
+            }
+            tasks[kind] = rows.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks["broken"] == 1 and tasks["plain"] > 5 and tasks["windows"] > 5
+
+
 def test_raw_feed_documents_flatten_like_landed_rows(spark, scratch):
     doc = {"data": {"stations": [
         {"station_id": "x1", "short_name": "1.10", "name": "One", "lat": 40.7, "lon": -74.0, "capacity": 12},
