@@ -89,3 +89,14 @@ def test_invalid_current_version_hides_an_earlier_valid_one(spark):
     ]
     typed, bad = typed_and_quarantine(spark, rows)
     assert typed == {} and bad == {"z": "member_casual"}
+
+
+def test_rides_with_many_rows_keep_their_latest_version(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "MANY_ROWS", 2)
+    copies = [b.trip("often", "2026-05-01 08:00:00", "2026-05-01 08:10:00", A, A, landed_at=EARLY)] * 5
+    rows = copies + [
+        b.trip("often", "2026-05-01 08:00:00", "2026-05-01 08:20:00", A, A, landed_at=LATE),
+        b.trip("once", "2026-05-01 08:00:00", "2026-05-01 08:30:00", A, A, landed_at=EARLY),
+    ]
+    typed = [(r["ride_id"], r["trip_duration_minutes"]) for r in ingest.typed_trips(b.raw_trips(spark, rows)).collect()]
+    assert sorted(typed) == [("often", 20.0), ("once", 30.0)]

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from dockline.operators import flows, marts, spatial, stations, trips
+from dockline.operators import flows, ingest, marts, spatial, stations, trips
 from dockline.plans import queries
 from dockline.plans.pipeline import pipeline
 
@@ -66,6 +66,18 @@ def test_station_activity_combines_trips_by_hash_before_the_shuffle(built):
     assert "HashAggregate" in below_first_exchange and "SortAggregate" not in below_first_exchange
 
 
+def final_plan(df) -> str:
+    """The operator tree as it ran, after the plan was adapted to the data."""
+    df.collect()
+    return plan_tree(df).split("Initial Plan")[0]
+
+
+def test_trips_are_sorted_for_their_version_only_after_they_have_moved(built):
+    tree = final_plan(ingest.typed_trips(built.raw_trips))
+    assert "SortAggregate" in tree
+    assert "Sort" not in tree.rsplit("Exchange", 1)[1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, built):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
