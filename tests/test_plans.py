@@ -78,6 +78,11 @@ def test_trips_are_sorted_for_their_version_only_after_they_have_moved(built):
     assert "Sort" not in tree.rsplit("Exchange", 1)[1]
 
 
+def test_enriched_trips_are_written_as_they_are_read(built):
+    files = built.enriched.inputFiles()
+    assert files and not any("trip_month=" in file for file in files)
+
+
 def test_results_do_not_depend_on_partitioning(spark, built):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
