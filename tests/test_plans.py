@@ -83,6 +83,11 @@ def test_enriched_trips_are_written_as_they_are_read(built):
     assert files and not any("trip_month=" in file for file in files)
 
 
+def test_swing_moves_each_event_once(built):
+    # Once by minute, and then the minutes' summaries by day.
+    assert plan_tree(flows.station_daily_swing(built.enriched)).count("Exchange") == 2
+
+
 def test_results_do_not_depend_on_partitioning(spark, built):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
