@@ -93,8 +93,9 @@ class TripStore:
         greater file name. A ride whose current version is invalid leaves the typed trips.
         """
         fresh = ingest.current_versions(ingest.checked_trips(batch))
-        fresh = cut_lineage(fresh.withColumn("day", F.when(F.col("reason").isNull(), F.date_format("started_at", "yyyy-MM-dd"))))
-        known = self._versions(epoch - 1).join(fresh.select("ride_id"), "ride_id", "left_semi")
+        fresh = fresh.withColumn("day", F.when(F.col("reason").isNull(), F.date_format("started_at", "yyyy-MM-dd")))
+        # Only the narrow versions move to be compared: the batch's rows already lie by ride.
+        known = self._versions(epoch - 1).repartition("ride_id")
         known = known.groupBy("ride_id").agg(F.max(F.struct("landed_at", "source_file", "day")).alias("old"))
         newer = F.struct("landed_at", "source_file") > F.struct("old.landed_at", "old.source_file")
         moved = cut_lineage(fresh.join(known, "ride_id", "left").where(F.col("old").isNull() | newer))

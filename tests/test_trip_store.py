@@ -8,6 +8,8 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from dockline.operators import flows, ingest, trips
+from dockline.sources.sinks import cut_lineage
+from dockline.streaming import store as stores
 from dockline.streaming import trips as streaming
 from dockline.streaming.store import TripStore
 from tests import builders as b
@@ -91,3 +93,14 @@ def test_streams_honour_revisions_that_move_trips_between_days(spark, scratch):
     assert as_set(streaming.station_daily_swing(spark, f"{scratch}/swing")) == as_set(flows.station_daily_swing(enriched))
     assert as_set(streaming.station_daily_flow(spark, f"{scratch}/flow")) == {("1.10", date(2026, 5, 1), 1, 1, 0)}
     assert as_set(streaming.daily_trip_counts(spark, f"{scratch}/count")) == {(date(2026, 5, 1), 1), (date(2026, 5, 2), 1)}
+
+
+def test_a_batch_is_moved_to_its_rides_and_set_aside_once(spark, scratch, monkeypatch):
+    aside = []
+    monkeypatch.setattr(stores, "cut_lineage", lambda rows: aside.append(rows) or cut_lineage(rows))
+    current = TripStore(spark, scratch)
+    for epoch, end in enumerate(("08:10:00", "08:20:00")):
+        landed = datetime(2026, 5, 2 + epoch)
+        current.apply(b.raw_trips(spark, [b.trip("x", "2026-05-01 08:00:00", f"2026-05-01 {end}", landed_at=landed)]), epoch)
+        assert len(aside) == epoch + 1
+    assert [r["trip_duration_minutes"] for r in current.typed().collect()] == [20.0]
