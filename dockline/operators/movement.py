@@ -84,8 +84,9 @@ def departure_surges(facts: DataFrame, gap: timedelta = SURGE_GAP, min_departure
     from the surge's first to its last departure.
     """
     ends = stack_endpoints(facts, {"station_id": (F.col("start_station_id"), F.col("end_station_id")), "at": (F.col("started_at"), F.col("ended_at"))})
-    instants = ends.where("station_id IS NOT NULL").groupBy("station_id", "at").agg(F.count_if(F.col("side") == "start").alias("departures"), F.count_if(F.col("side") == "end").alias("arrivals"))
-    instants = instants.withColumn("day", F.to_date("at"))
+    # Trips move once, by station and day; departures and arrivals are then both taken from there.
+    ends = ends.where("station_id IS NOT NULL AND at IS NOT NULL").withColumn("day", F.to_date("at")).repartition("station_id", "day")
+    instants = ends.groupBy("station_id", "day", "at").agg(F.count_if(F.col("side") == "start").alias("departures"), F.count_if(F.col("side") == "end").alias("arrivals"))
     single = instants.where("departures > 0").select("station_id", "day", F.col("at").alias("first"), F.col("at").alias("last"), F.col("departures").alias("n"))
     runs = _joined_runs(_joined_runs(single, ["station_id", "day"], gap), ["station_id"], gap)
     surges = runs.where(F.col("n") >= min_departures).select("station_id", F.col("first").alias("surge_start"), F.col("last").alias("surge_end"), F.col("n").alias("departures"))

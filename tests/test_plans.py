@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import timedelta
 
 import pytest
 
-from dockline.operators import flows, ingest, marts, spatial, stations, trips
+from dockline.operators import flows, ingest, marts, movement, spatial, stations, trips
 from dockline.plans import queries
 from dockline.plans.pipeline import pipeline
 
@@ -88,6 +89,10 @@ def test_swing_moves_each_event_once(built):
     assert plan_tree(flows.station_daily_swing(built.enriched)).count("Exchange") == 2
 
 
+def test_surges_move_each_trip_once(built):
+    assert "ReusedExchange" in final_plan(movement.departure_surges(built.facts, timedelta(hours=6), 2))
+
+
 def test_results_do_not_depend_on_partitioning(spark, built):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
