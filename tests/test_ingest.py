@@ -9,6 +9,8 @@ from datetime import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from dockline.operators import ingest
 from tests import builders as b
 
@@ -100,3 +102,17 @@ def test_rides_with_many_rows_keep_their_latest_version(spark, monkeypatch):
     ]
     typed = [(r["ride_id"], r["trip_duration_minutes"]) for r in ingest.typed_trips(b.raw_trips(spark, rows)).collect()]
     assert sorted(typed) == [("often", 20.0), ("once", 30.0)]
+
+
+def test_rides_with_a_single_row_stay_where_they_were_read(spark):
+    rides = [b.trip(f"r{i}", "2026-05-01 08:00:00", "2026-05-01 08:10:00", A, A) for i in range(40)]
+    rows = ingest.checked_trips(b.raw_trips(spark, rides + rides[:1])).repartition(5).withColumn("read_in", F.spark_partition_id())
+    current = ingest.current_versions(rows).select("ride_id", (F.col("read_in") != F.spark_partition_id()).alias("moved")).collect()
+    assert len(current) == 40
+    assert {r["ride_id"] for r in current if r["moved"]} <= {"r0"}
+
+
+def test_all_rides_move_when_too_many_have_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "MANY_RIDES", 1)
+    rides = [b.trip(f"r{i}", "2026-05-01 08:00:00", "2026-05-01 08:10:00", A, A) for i in range(5)]
+    assert sorted(r["ride_id"] for r in ingest.typed_trips(b.raw_trips(spark, rides + rides[:3])).collect()) == [f"r{i}" for i in range(5)]
