@@ -104,3 +104,23 @@ def test_a_batch_is_moved_to_its_rides_and_set_aside_once(spark, scratch, monkey
         current.apply(b.raw_trips(spark, [b.trip("x", "2026-05-01 08:00:00", f"2026-05-01 {end}", landed_at=landed)]), epoch)
         assert len(aside) == epoch + 1
     assert [r["trip_duration_minutes"] for r in current.typed().collect()] == [20.0]
+
+
+def test_a_late_row_is_written_without_the_rest_of_its_day(spark, scratch):
+    current = TripStore(spark, scratch)
+    day = [b.trip(f"r{i}", "2026-05-01 08:00:00", "2026-05-01 08:10:00", A, A, landed_at=T0) for i in range(9)]
+    current.apply(b.raw_trips(spark, day), 0)
+    current.apply(b.raw_trips(spark, [b.trip("late", "2026-05-01 08:00:00", "2026-05-01 08:10:00", A, A, landed_at=T0 + timedelta(days=9))]), 1)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/typed_trips/pages").count() == 10
+    assert current.typed().count() == 10
+
+
+def test_days_with_many_pages_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stores, "MANY_PAGES", 2)
+    monkeypatch.setattr(ingest, "MANY_RIDES", 0)  # and every ride counts as one too many to broadcast
+    current, every = TripStore(spark, scratch), rows()
+    for epoch in range(3):
+        current.apply(b.raw_trips(spark, every[epoch * 10 : epoch * 10 + 10]), epoch)
+    assert {len(pages) for pages in current.trips.catalogue(2).values()} == {1}
+    assert as_set(current.typed()) == as_set(ingest.typed_trips(b.raw_trips(spark, every)))
+    assert as_set(current.quarantine()) == as_set(ingest.invalid_trip_rows(b.raw_trips(spark, every)))
