@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from datetime import timedelta
 
 import pytest
@@ -89,6 +90,11 @@ def test_swing_moves_each_event_once(built):
     assert plan_tree(flows.station_daily_swing(built.enriched)).count("Exchange") == 2
 
 
+def test_swing_events_move_as_station_minute_microsecond_and_step(built):
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_text(flows.station_daily_swing(built.enriched)))
+    assert widths[0] == "4"
+
+
 def test_surges_move_each_trip_once(built):
     assert "ReusedExchange" in final_plan(movement.departure_surges(built.facts, timedelta(hours=6), 2))
 
