@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from dockline.operators import flows, ingest, trips
 from dockline.sources.sinks import cut_lineage
 from dockline.streaming import store as stores
@@ -115,6 +117,20 @@ def test_a_late_row_is_written_without_the_rest_of_its_day(spark, scratch):
     assert current.typed().count() == 10
 
 
+def test_new_rides_of_a_batch_are_written_where_they_were_read(spark, scratch):
+    current = TripStore(spark, scratch)
+    for epoch, first in enumerate((0, 39)):  # the second batch brings r39 again
+        day = f"2026-05-0{epoch + 1}"
+        rides = [b.trip(f"r{first + i}", f"{day} 08:00:00", f"{day} 08:10:00", A, A, landed_at=T0 + timedelta(days=epoch)) for i in range(40)]
+        read_in = F.spark_partition_id().cast("string")
+        current.apply(b.raw_trips(spark, rides).repartition(5).withColumn("source_file", read_in), epoch)
+    # A task numbers the files that it writes.
+    written_in = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    pages = current.trips.versions(1).select("ride_id", (F.col("source_file").cast("int") != written_in).alias("moved")).collect()
+    assert len(pages) == 80
+    assert not [r["ride_id"] for r in pages if r["moved"]]
+
+
 def test_days_with_many_pages_are_merged(spark, scratch, monkeypatch):
     monkeypatch.setattr(stores, "MANY_PAGES", 2)
     monkeypatch.setattr(ingest, "MANY_RIDES", 0)  # and every ride counts as one too many to broadcast
